@@ -475,3 +475,25 @@ def antennas_unlocated(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ids.join(placed, "antennaid", "left")
     reason = F.when(F.col("located_in").isNull(), F.lit("no_position")).when(F.size("located_in") == 0, F.lit("outside"))
     return joined.select("antennaid", "x", "y", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def antenna_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current position, intensity and containing cities of every cell site."""
+    return _fs(spark, data_dir).positions.select("antennaid", "intensity", "x", "y", "located_in")
+
+
+def client_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current attributes of every subscriber, from its newest feed line."""
+    return _fs(spark, data_dir).latest_clients.select(*dims.CLIENT_COLUMNS)
+
+
+def antenna_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dims.antenna_quarantine(_fs(spark, data_dir).antenna_lines)
+
+
+def city_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dims.city_quarantine(_fs(spark, data_dir).city_lines)
+
+
+def client_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dims.client_quarantine(_fs(spark, data_dir).client_lines)
