@@ -101,10 +101,15 @@ def typed_antennas(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def locate_sites(sites: DataFrame, cities: DataFrame, city_rows: int | None = None) -> DataFrame:
+    """One row per (typed antenna line, city containing it), antennas-table columns."""
+    located = locate_points(sites, cities, polygon_rows=city_rows)
+    return located.select(*ANTENNA_COLUMNS)
+
+
 def clean_antennas(lines: DataFrame, cities: DataFrame, city_rows: int | None = None) -> DataFrame:
     """The antennas table: one row per (antenna line, city containing it)."""
-    located = locate_points(typed_antennas(lines), cities, polygon_rows=city_rows)
-    return located.select(*ANTENNA_COLUMNS)
+    return locate_sites(typed_antennas(lines), cities, city_rows)
 
 
 def antenna_quarantine(lines: DataFrame) -> DataFrame:
