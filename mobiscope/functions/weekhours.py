@@ -22,6 +22,21 @@ def slot_alias(label: str) -> str:
     return "h" + label.replace("-", "_")
 
 
+def slot_ident(label: str) -> str:
+    """The back-quoted SQL identifier of a slot column named by its label."""
+    return f"`{label}`"
+
+
+def slot_array_sql(cast: str | None = None) -> str:
+    """SQL text of an array of the 168 slot columns in domain order.
+
+    Wide projections are written as SQL text: one expression string for the
+    JVM to parse instead of hundreds of separate column objects.
+    """
+    items = [slot_ident(s) if cast is None else f"CAST({slot_ident(s)} AS {cast})" for s in SLOT_LABELS]
+    return "array(" + ", ".join(items) + ")"
+
+
 def slot_index(dayofweek: int, hour: int) -> int:
     """Position of a slot in feature vectors: (weekday - 1) * 24 + hour."""
     return (dayofweek - 1) * 24 + hour

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mobiscope.functions.weekhours import SLOT_LABELS, slot_alias, week_hour_domain
+from mobiscope.functions.weekhours import SLOT_LABELS, slot_alias, slot_array_sql, slot_ident, week_hour_domain
 
 PAIR = ["clientid", "antennaid"]
 PAIR_TOTAL = "pair_total"
@@ -39,7 +39,8 @@ def slot_counts(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def pivot_slots(counts: DataFrame, keys: list[str], value: str = "events") -> DataFrame:
     """One row per key with the 168 slot columns (named by label), 0 when absent."""
     wide = counts.groupBy(*keys).pivot("weekhour", SLOT_LABELS).agg(F.first(value))
-    return wide.select(*keys, *[F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("bigint").alias(s) for s in SLOT_LABELS])
+    slots = [f"CAST(coalesce({slot_ident(s)}, 0) AS BIGINT) AS {slot_ident(s)}" for s in SLOT_LABELS]
+    return wide.selectExpr(*[f"`{k}`" for k in keys], *slots)
 
 
 def week_hour_profile(events: DataFrame, weight: str = PAIR_TOTAL) -> DataFrame:
@@ -50,18 +51,16 @@ def week_hour_profile(events: DataFrame, weight: str = PAIR_TOTAL) -> DataFrame:
     wide = pivot_slots(counts, PAIR)
     if weight == SLOT_COUNT:
         return wide
-    slots = [F.col(f"`{s}`") for s in SLOT_LABELS]
-    total = sum(slots[1:], slots[0])
-    return wide.select(
-        *PAIR,
-        *[F.when(c > 0, total).otherwise(F.lit(0)).cast("bigint").alias(s) for c, s in zip(slots, SLOT_LABELS)],
-    )
+    # The pair total is computed once per row, then referenced by every slot.
+    with_total = wide.withColumn("_total", F.expr(f"aggregate({slot_array_sql()}, 0L, (acc, v) -> acc + v)"))
+    slots = [f"CASE WHEN {slot_ident(s)} > 0 THEN _total ELSE 0L END AS {slot_ident(s)}" for s in SLOT_LABELS]
+    return with_total.selectExpr(*PAIR, *slots)
 
 
 def with_sql_slot_names(profiles: DataFrame) -> DataFrame:
     """Rename slot columns '1-00' -> 'h1_00' for SQL-friendly results."""
-    return profiles.select(
-        *[F.col(f"`{c}`").alias(slot_alias(c)) if c in SLOT_LABELS else F.col(f"`{c}`") for c in profiles.columns]
+    return profiles.selectExpr(
+        *[f"{slot_ident(c)} AS {slot_alias(c)}" if c in SLOT_LABELS else f"`{c}`" for c in profiles.columns]
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiscope import segments as sg
-from mobiscope.functions.weekhours import SLOT_LABELS
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.plans import analytics, jobs
@@ -82,7 +81,7 @@ def predict_segments(spark: SparkSession, data_dir: str, root: str, seed: int =
         train(wh, profiles, seed=seed)
     model = sg.load(wh.path("model"))
     scored = sg.predict(model, sg.with_features(profiles))
-    return wh.write(scored.select(*[F.col(f"`{c}`") for c in profiles.columns], "prediction"), "eventspredicted")
+    return wh.write(scored.selectExpr(*[f"`{c}`" for c in profiles.columns], "prediction"), "eventspredicted")
 
 
 def load_and_train(spark: SparkSession, data_dir: str, root: str, seed: int = sg.DEFAULT_SEED) -> DataFrame:

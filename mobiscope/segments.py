@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiscope.functions.weekhours import SLOT_LABELS
+from mobiscope.functions.weekhours import SLOT_LABELS, slot_array_sql, slot_ident
 
 DEFAULT_K = 2
 DEFAULT_SEED = 42
@@ -25,15 +25,9 @@ INIT_STEPS = 2
 FEATURES = "features"
 
 
-def slot_columns(columns: list[str] | None = None) -> list[Column]:
-    """The slot columns in domain order (stored profiles name them by label)."""
-    names = SLOT_LABELS if columns is None else columns
-    return [F.col(f"`{c}`").cast("double") for c in names]
-
-
-def with_features(profiles: DataFrame, slot_names: list[str] | None = None) -> DataFrame:
-    """Add the feature vector built from the slot columns."""
-    return profiles.withColumn(FEATURES, array_to_vector(F.array(*slot_columns(slot_names))))
+def with_features(profiles: DataFrame) -> DataFrame:
+    """Add the feature vector built from the slot columns (named by label)."""
+    return profiles.withColumn(FEATURES, array_to_vector(F.expr(slot_array_sql("DOUBLE"))))
 
 
 def kmeans(k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> KMeans:
@@ -71,7 +65,8 @@ def squared_distance(model: KMeansModel) -> Column:
     The k centres are a literal array of k x 168 numbers; everything else
     runs as array functions inside the JVM.
     """
-    centres = F.array(*[F.array(*[F.lit(float(v)) for v in c.tolist()]) for c in model.clusterCenters()])
+    rows = ["array(" + ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in c.tolist()) + ")" for c in model.clusterCenters()]
+    centres = F.expr("array(" + ", ".join(rows) + ")")
     own = F.element_at(centres, F.col("prediction") + 1)
     diffs = F.zip_with(vector_to_array(F.col(FEATURES)), own, lambda a, b: (a - b) * (a - b))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
@@ -106,11 +101,9 @@ def pivot_shares(counts: DataFrame, key: str, slot: str = "weekhour", value: str
     shape rather than volume.  The pivot names the slots up front.
     """
     wide = counts.groupBy(key).pivot(slot, SLOT_LABELS).agg(F.sum(value))
-    filled = [F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("double") for s in SLOT_LABELS]
+    dense = wide.selectExpr(f"`{key}`", *[f"CAST(coalesce({slot_ident(s)}, 0) AS DOUBLE) AS {slot_ident(s)}" for s in SLOT_LABELS])
     if not normalise:
-        return wide.select(key, *[c.alias(s) for c, s in zip(filled, SLOT_LABELS)])
-    dense = wide.select(key, *[c.alias(s) for c, s in zip(filled, SLOT_LABELS)])
-    total = F.aggregate(F.array(*[F.col(f"`{s}`") for s in SLOT_LABELS]), F.lit(0.0), lambda a, b: a + b)
-    with_total = dense.withColumn("_total", total)
-    shares = [F.when(F.col("_total") > 0, F.col(f"`{s}`") / F.col("_total")).otherwise(F.lit(0.0)).alias(s) for s in SLOT_LABELS]
-    return with_total.select(key, *shares)
+        return dense
+    with_total = dense.withColumn("_total", F.expr(f"aggregate({slot_array_sql()}, 0D, (a, v) -> a + v)"))
+    shares = [f"CASE WHEN _total > 0 THEN {slot_ident(s)} / _total ELSE 0D END AS {slot_ident(s)}" for s in SLOT_LABELS]
+    return with_total.selectExpr(f"`{key}`", *shares)
