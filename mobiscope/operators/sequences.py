@@ -81,7 +81,9 @@ def stays(events: DataFrame, gap_minutes: int = DEFAULT_STAY_GAP_MINUTES, bucket
     )
     flagged = p.withColumn("_start", start.cast("int"))
     # Stay numbers: starts in earlier buckets plus the running count in this one.
-    w = Window.partitionBy("clientid", "_bucket").orderBy("ts", "antennaid").rowsBetween(
+    # Copies of one event (equal time and antenna) tie in the order; at most one
+    # of them starts a stay, and it is put first so its copies join its stay.
+    w = Window.partitionBy("clientid", "_bucket").orderBy("ts", "antennaid", F.col("_start").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = flagged.withColumn("_local", F.sum("_start").over(w))
