@@ -10,12 +10,17 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobiscope.operators import dimensions as dims
 from mobiscope.operators import events as ev
 from mobiscope.sources import feeds
 
 
+# Largest site-to-city map broadcast to the event side (about 40 bytes a row).
+SITE_BROADCAST_ROWS = 2_000_000
+
+
 class FeedSet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -75,8 +80,17 @@ class FeedSet:
 
     @cached_property
     def site_cities(self) -> DataFrame:
-        """(antennaid, cityname) for every located site."""
-        return dims.antenna_cities(self.positions)
+        """(antennaid, cityname) for every located site.
+
+        The map has one row per (site, containing city): it grows with the
+        number of cell sites, not with traffic.  It is broadcast to the event
+        side only after its row count is checked against ``SITE_BROADCAST_ROWS``;
+        a larger map is shuffle-joined, with AQE splitting the hot site.
+        """
+        sites = dims.antenna_cities(self.positions)
+        if sites.count() <= SITE_BROADCAST_ROWS:
+            return F.broadcast(sites)
+        return sites
 
     @cached_property
     def latest_clients(self) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Jobs write their tables under a root folder given by the caller.  When a query
 is run without one, its tables go to a fresh folder under the cluster's shared
-``spark.checkpoint.dir``; that setting is read from the session and only set
-here when it is missing (as in local runs), never overridden.
+``spark.checkpoint.dir``; that setting is read from the session and never
+overridden.  Only a local-mode session without it gets a folder of its own; on
+a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -34,11 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster before running jobs")
     local = tempfile.mkdtemp(prefix="mobiscope-checkpoint-")
-    log.warning(
-        "spark.checkpoint.dir is not set; using %s, which only suits a single machine",
-        local,
-    )
+    log.warning("spark.checkpoint.dir is not set; a local-mode session uses %s", local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
