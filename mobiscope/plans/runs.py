@@ -92,6 +92,10 @@ def load_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.load_and_train(spark, data_dir, _root(spark, "load_and_train"))
 
 
+def load_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segmentation.load_and_predict(spark, data_dir, _root(spark, "load_and_predict"))
+
+
 def train_segments_slot_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.train_segments_slot_count(spark, data_dir, _root(spark, "train_segments_slot_count"))
 

@@ -90,6 +90,13 @@ def load_and_train(spark: SparkSession, data_dir: str, root: str, seed: int = sg
     return train_segments(spark, data_dir, root, seed=seed)
 
 
+def load_and_predict(spark: SparkSession, data_dir: str, root: str, seed: int = sg.DEFAULT_SEED) -> DataFrame:
+    """Load all four feeds, then score the new profiles with the saved model
+    (trained first when the root holds none) and store the predictions."""
+    jobs.load_all(spark, data_dir, root)
+    return predict_segments(spark, data_dir, root, seed=seed)
+
+
 def train_segments_slot_count(spark: SparkSession, data_dir: str, root: str, seed: int = sg.DEFAULT_SEED) -> DataFrame:
     """Fit two-cluster k-means on per-hour-count profiles and label each one."""
     wh = Warehouse(spark, root)
