@@ -1,4 +1,4 @@
-"""Session settings and the shared work folder.
+"""The shared work folder of a session.
 
 Jobs write their tables under a root folder given by the caller.  When a query
 is run without one, its tables go to a fresh folder under the cluster's shared
@@ -13,17 +13,10 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-# Settings a job relies on; applied to a session only where they are unset.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set locally if missing."""
@@ -47,12 +40,3 @@ def new_run_root(spark: SparkSession, name: str) -> str:
     """A fresh folder, unique to this run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/mobiscope/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reliably in the shared checkpoint folder.
-
-    Used where one result feeds several later steps or an iterative
-    algorithm, so lost executors recompute nothing upstream.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -99,3 +99,40 @@ def with_landing_order(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def landing_order_key(*extra: str) -> Column:
     """Struct ordering lines by delivery: landed_at, then src_file, then line_no."""
     return F.struct(F.col("landed_at"), F.col("src_file"), F.col("line_no"), *[F.col(c) for c in extra])
+
+
+def parse_lines(files: DataFrame, feed: Feed) -> DataFrame:
+    """Lines of whole landed text files, split into the feed's fields.
+
+    ``files`` has one row per file: ``value`` (its whole text) and
+    ``src_file``.  Each line becomes a row with ``line_no`` (1-based), and its
+    ``;``-separated fields in order; an empty field is null, a missing one is
+    null and extra ones are ignored.  A file is one row only while it is read:
+    landed files are bounded by the landing roll limits.
+    """
+    lines = files.select("src_file", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    # A final line break ends the last line; it does not start an empty one.
+    lines = lines.where(~((F.col("line") == "") & (F.col("pos") == F.size(F.split(F.col("value"), "\n")) - 1)))
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    parts = F.split(text, ";", -1)
+    fields = [F.nullif(F.get(parts, i), F.lit("")).alias(f) for i, f in enumerate(feed.fields)]
+    return lines.select(*fields, F.col("src_file"), (F.col("pos") + 1).cast("int").alias("line_no"))
+
+
+def read_landed_text(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The feed table of a folder of landed ``;``-separated text files: every
+    line, header lines included, with ``src_file`` and ``line_no``."""
+    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("src_file"))
+    return parse_lines(files, feed)
+
+
+def stream_landed_text(spark: SparkSession, path: str, feed: Feed, files_per_trigger: int = 4) -> DataFrame:
+    """The same lines as a stream of files landing in ``path``, oldest first."""
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(path)
+        .select("value", F.col("_metadata.file_name").alias("src_file"))
+    )
+    return parse_lines(files, feed)
