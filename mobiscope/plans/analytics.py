@@ -497,3 +497,37 @@ def city_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.client_quarantine(_fs(spark, data_dir).client_lines)
+
+
+# Kilometres per degree of arc on a sphere of the mean Earth radius (6371.0088 km).
+KM_PER_DEGREE = 6371.0088 * 3.141592653589793 / 180.0
+
+
+def client_commute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between each subscriber's home and work cell sites.
+
+    For subscribers with both an inferred home and work antenna, each placed
+    at its current position: the planar distance in degrees, and an
+    equirectangular estimate in kilometres (longitude scaled by the cosine of
+    the mean latitude).  One row per subscriber: per-subscriber aggregates
+    meet the site positions, a dimension of one row per site.
+    """
+    fs = _fs(spark, data_dir)
+    pos = fs.positions.select("antennaid", "x", "y")
+    home = home_antennas(fs).join(
+        pos.select(F.col("antennaid").alias("home_antenna"), F.col("x").alias("hx"), F.col("y").alias("hy")), "home_antenna"
+    )
+    work = work_antennas(fs).join(
+        pos.select(F.col("antennaid").alias("work_antenna"), F.col("x").alias("wx"), F.col("y").alias("wy")), "work_antenna"
+    )
+    pairs = home.select("clientid", "home_antenna", "hx", "hy").join(work.select("clientid", "work_antenna", "wx", "wy"), "clientid")
+    dx = F.col("wx") - F.col("hx")
+    dy = F.col("wy") - F.col("hy")
+    east = dx * F.cos(F.radians((F.col("hy") + F.col("wy")) / 2))
+    return pairs.select(
+        "clientid",
+        "home_antenna",
+        "work_antenna",
+        F.sqrt(dx * dx + dy * dy).alias("distance_deg"),
+        (F.sqrt(east * east + dy * dy) * F.lit(KM_PER_DEGREE)).alias("distance_km"),
+    )
