@@ -24,6 +24,7 @@ from mobiscope.operators import dimensions as dims
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.sources import feeds
+from mobiscope.sources.tables import StateTable
 from mobiscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -259,3 +260,96 @@ def events_by_day(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 def read_events_by_day(wh: Warehouse) -> DataFrame:
     """The day-partitioned events with their text partition values kept as text."""
     return wh.spark.read.schema(EVENTS_SCHEMA).parquet(wh.path("events_by_day")).select(*ev.EVENT_COLUMNS)
+
+
+# ------------------------------------------------------------------ merges
+
+
+def _merge_batch(wh: Warehouse, data_dir: str, feed: feeds.Feed, zone: str, ledger: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(manifest, listing, lines) of the files of ``zone`` not yet in ``ledger``."""
+    manifest = feeds.read_manifest(wh.spark, data_dir)
+    chosen = manifest.where(F.col("zone") == zone).withColumn("zone", F.lit(feeds.ZONE_INBOX))
+    listing = wh.pending_files(chosen, feed, ledger)
+    lines = feeds.read_feed(wh.spark, data_dir, feed).join(
+        F.broadcast(listing.select(F.col("file_name").alias("src_file"))), "src_file", "left_semi"
+    )
+    return manifest, listing, lines
+
+
+def _cities(wh: Warehouse, data_dir: str) -> DataFrame:
+    """The stored cities, or the cities of the whole city feed."""
+    if wh.exists("cities"):
+        return wh.read("cities")
+    return dims.clean_cities(feeds.read_feed(wh.spark, data_dir, feeds.CITIES))
+
+
+def merge_antenna_positions(spark: SparkSession, data_dir: str, root: str, zone: str = feeds.ZONE_INBOX) -> DataFrame:
+    """Upsert the newest readable position of every site named by the files of
+    ``zone`` not merged yet; other sites keep their row.
+
+    The state table keeps each site's newest line with its delivery order, so
+    a merge is one aggregate over the current rows and the new candidates.
+    The returned view places the positions in the current cities, so a new
+    cities table relocates every site.
+    """
+    wh = Warehouse(spark, root)
+    state = StateTable(spark, wh.path("antenna_positions"))
+    ledger = "merged/antenna_positions"
+    manifest, listing, lines = _merge_batch(wh, data_dir, feeds.ANTENNAS, zone, ledger)
+    if not listing.isEmpty():
+        updates = dims.latest_positions_candidates(lines, manifest)
+        state.commit(dims.merge_latest(state.current(), updates, "antennaid"))
+        wh.archive(listing, ledger)
+    current = state.current()
+    if current is None:
+        return spark.createDataFrame([], "antennaid string, intensity int, x double, y double, located_in array<string>")
+    cities = _cities(wh, data_dir)
+    located = dims.locate_positions(current.drop("_order"), cities, cities.count())
+    return located.select("antennaid", "intensity", "x", "y", "located_in")
+
+
+def merge_client_attributes(spark: SparkSession, data_dir: str, root: str, zone: str = feeds.ZONE_INBOX) -> DataFrame:
+    """Upsert each subscriber named by the files of ``zone`` not merged yet
+    with its newest line; other subscribers keep their row."""
+    wh = Warehouse(spark, root)
+    state = StateTable(spark, wh.path("client_attributes"))
+    ledger = "merged/client_attributes"
+    manifest, listing, lines = _merge_batch(wh, data_dir, feeds.CLIENTS, zone, ledger)
+    if not listing.isEmpty():
+        updates = dims.latest_client_candidates(lines, manifest)
+        state.commit(dims.merge_latest(state.current(), updates, "clientid"))
+        wh.archive(listing, ledger)
+    current = state.current()
+    if current is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {'int' if c == 'age' else 'string'}" for c in dims.CLIENT_COLUMNS))
+    return current.select(*dims.CLIENT_COLUMNS)
+
+
+def merge_client_history(spark: SparkSession, data_dir: str, root: str, zone: str = feeds.ZONE_INBOX) -> DataFrame:
+    """Merge the lines of the files of ``zone`` not merged yet into the
+    validity-dated attribute history.
+
+    Subscriber lines are kept (partitioned by source file, so a repeated
+    merge replaces them); the versions of the subscribers the new lines name
+    are rebuilt from their lines, which closes each one's previous current
+    version at the first changed line, and the others are kept as they were.
+    A subscriber has a few master-data lines, so the rebuild is small.
+    """
+    wh = Warehouse(spark, root)
+    state = StateTable(spark, wh.path("client_history"))
+    ledger = "merged/client_history"
+    manifest, listing, lines = _merge_batch(wh, data_dir, feeds.CLIENTS, zone, ledger)
+    if not listing.isEmpty():
+        data = feeds.data_lines(lines, feeds.CLIENTS)
+        wh.write(data, "client_lines", mode="overwrite", partition_by=["src_file"], dynamic_partitions=True)
+        stored = wh.read("client_lines")
+        touched = data.where(F.col("clientid").isNotNull()).select("clientid").distinct()
+        rebuilt = dims.client_history(stored.join(touched, "clientid", "left_semi"), manifest)
+        current = state.current()
+        kept = None if current is None else current.join(touched, "clientid", "left_anti")
+        state.commit(rebuilt if kept is None else kept.unionByName(rebuilt))
+        wh.archive(listing, ledger)
+    current = state.current()
+    if current is None:
+        return dims.client_history(feeds.read_feed(spark, data_dir, feeds.CLIENTS).limit(0), manifest)
+    return current

@@ -118,3 +118,22 @@ def city_week_hour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def antenna_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.antenna_segments(spark, data_dir, _root(spark, "antenna_segments"))
+
+
+def _archive_then_inbox(merge, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Merge the archived files first, then the pending ones, into one root."""
+    root = _root(spark, name)
+    merge(spark, data_dir, root, zone=feeds.ZONE_ARCHIVE)
+    return merge(spark, data_dir, root, zone=feeds.ZONE_INBOX)
+
+
+def antenna_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archive_then_inbox(jobs.merge_antenna_positions, spark, data_dir, "antenna_latest_position")
+
+
+def client_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archive_then_inbox(jobs.merge_client_attributes, spark, data_dir, "client_latest_attributes")
+
+
+def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archive_then_inbox(jobs.merge_client_history, spark, data_dir, "client_history")

@@ -23,6 +23,7 @@ from mobiscope.sources.tables import path_exists, write_table
 
 log = logging.getLogger(__name__)
 
+ARCHIVE_LEDGER = "archived_files"
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -60,13 +61,17 @@ class Warehouse:
         return self.path(f"_runs/{self.run_id}/{name}")
 
     # ------------------------------------------------------------- archive
-    def archived(self) -> DataFrame:
-        """Files already loaded and archived by earlier runs."""
-        if not self.exists("archived_files"):
+    def archived(self, ledger: str = ARCHIVE_LEDGER) -> DataFrame:
+        """Files already loaded and archived by earlier runs.
+
+        Each consumer of the landing zone keeps its own ledger: the loads
+        share the archive ledger, and every merge job has one of its own.
+        """
+        if not self.exists(ledger):
             return self.spark.createDataFrame([], ARCHIVE_SCHEMA)
-        return self.read("archived_files")
+        return self.read(ledger)
 
-    def pending_files(self, manifest: DataFrame, feed: feeds.Feed) -> DataFrame:
+    def pending_files(self, manifest: DataFrame, feed: feeds.Feed, ledger: str = ARCHIVE_LEDGER) -> DataFrame:
         """The listing of ``feed``'s pending files, stored once for this run.
 
         Pending: in the inbox zone of the manifest and not archived since.  The
@@ -74,13 +79,14 @@ class Warehouse:
         neither loaded nor archived by this run.
         """
         inbox = manifest.where((F.col("feed") == feed.name) & (F.col("zone") == feeds.ZONE_INBOX))
-        pending = inbox.join(self.archived().select("file_name"), "file_name", "left_anti").select(
+        pending = inbox.join(self.archived(ledger).select("file_name"), "file_name", "left_anti").select(
             "file_name", "feed", "landed_at"
         )
-        write_table(pending, self.run_path(f"listing_{feed.name}"), files=1)
-        return self.spark.read.parquet(self.run_path(f"listing_{feed.name}"))
+        listing = self.run_path(f"listing_{ledger.replace('/', '_')}_{feed.name}")
+        write_table(pending, listing, files=1)
+        return self.spark.read.parquet(listing)
 
-    def archive(self, listing: DataFrame) -> None:
+    def archive(self, listing: DataFrame, ledger: str = ARCHIVE_LEDGER) -> None:
         """Record exactly the listed files as archived; raises if that fails."""
         rows = listing.select(
             "file_name",
@@ -88,4 +94,4 @@ class Warehouse:
             F.lit(self.run_id).alias("run_id"),
             F.localtimestamp().alias("archived_at"),
         )
-        write_table(rows, self.path("archived_files"), mode="append", files=1)
+        write_table(rows, self.path(ledger), mode="append", files=1)

@@ -82,3 +82,18 @@ def test_ingest_pending_feeds_and_events_by_day(spark, scratch_dir):
     assert days == [("2026", "03", "02", 2), ("2026", "03", "03", 1), ("2026", "03", "04", 1)]
     stored = jobs.read_events_by_day(Warehouse(spark, root))
     assert stored.where(F.col("day") == "02").count() == 2
+
+
+def test_merges_touch_only_named_keys(spark, scratch_dir):
+    data = _folder(spark, f"{scratch_dir}/data")
+    root = f"{scratch_dir}/wh"
+    # Nothing archived for antennas: the first merge leaves the table empty.
+    assert jobs.merge_antenna_positions(spark, data, root, zone="archive").count() == 0
+    rows = {r.antennaid: (r.x, r.y, list(r.located_in)) for r in jobs.merge_antenna_positions(spark, data, root).collect()}
+    assert rows == {"A1": (1.0, 1.0, ["Town"]), "A2": (9.0, 9.0, [])}
+    again = {r.antennaid: (r.x, r.y, list(r.located_in)) for r in jobs.merge_antenna_positions(spark, data, root).collect()}
+    assert again == rows
+    attrs = jobs.merge_client_attributes(spark, data, root).collect()
+    assert [(r.clientid, r.age) for r in attrs] == [("C1", 41)]
+    history = jobs.merge_client_history(spark, data, root).collect()
+    assert [(r.clientid, r.age, r.valid_to) for r in history] == [("C1", 41, None)]

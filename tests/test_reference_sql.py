@@ -51,3 +51,16 @@ def test_query_equals_reference_sql(spark, folder, name):
     exp = con.execute(statement(name)).df()
     assert list(got.columns) == list(exp.columns)
     assert _rows(got) == _rows(exp)
+
+
+MERGED = ["antenna_latest_position", "client_latest_attributes", "client_history"]
+
+
+@pytest.mark.parametrize("name", MERGED)
+def test_merged_tables_equal_reference_sql(spark, folder, name):
+    """Merging archived files, then pending ones, gives the whole-feed result."""
+    path, con = folder
+    got = getattr(runs, name)(spark, path).toPandas()
+    exp = con.execute(statement(name)).df()
+    assert list(got.columns) == list(exp.columns)
+    assert _rows(got) == _rows(exp)
