@@ -146,7 +146,8 @@ def city_week_hour_segments(spark: SparkSession, data_dir: str, root: str, k: in
     counts divided by their sum."""
     wh = Warehouse(spark, root)
     activity = analytics.city_week_hour_activity(spark, data_dir)
-    shares = sg.pivot_shares(activity, "cityname", normalise=True)
+    # Stored first: the fit reads the features several times and scoring once more.
+    shares = wh.write(sg.pivot_shares(activity, "cityname", normalise=True), "city_week_shares")
     features = sg.with_features(shares)
     model = sg.fit(features, k, seed)
     sg.save(model, wh.path("model_cities"))
@@ -157,7 +158,7 @@ def antenna_segments(spark: SparkSession, data_dir: str, root: str, k: int = sg.
     """Cluster cell sites by their 168 per-slot event counts, unscaled."""
     wh = Warehouse(spark, root)
     load = analytics.antenna_week_hour_load(spark, data_dir)
-    counts = sg.pivot_shares(load, "antennaid")
+    counts = wh.write(sg.pivot_shares(load, "antennaid"), "antenna_week_load")
     features = sg.with_features(counts)
     model = sg.fit(features, k, seed)
     sg.save(model, wh.path("model_antennas"))
