@@ -39,6 +39,7 @@ def train(wh: Warehouse, profiles: DataFrame, k: int = sg.DEFAULT_K, seed: int =
     model = sg.fit(features, k, seed)
     sg.save(model, wh.path(model_name))
     wh.write(sg.centers_table(wh.spark, model), f"{model_name}_centers", files=1)
+    wh.write(sg.fit_summary(wh.spark, model), f"{model_name}_summary", files=1)
     return model, model.transform(features)
 
 

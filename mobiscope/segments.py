@@ -59,6 +59,17 @@ def centers_table(spark: SparkSession, model: KMeansModel, value: str = "value")
     return spark.createDataFrame(rows, f"cluster int, weekhour string, {value} double")
 
 
+def fit_summary(spark: SparkSession, model: KMeansModel) -> DataFrame:
+    """One row about a fit: k, training rows, training cost and iterations.
+
+    Taken from the fit's own summary, so counting the training rows costs no
+    extra pass over them.
+    """
+    summary = model.summary
+    row = (len(model.clusterCenters()), int(sum(summary.clusterSizes)), float(summary.trainingCost), int(summary.numIter))
+    return spark.createDataFrame([row], "k int, training_rows bigint, training_cost double, iterations int")
+
+
 def squared_distance(model: KMeansModel) -> Column:
     """Squared distance of each scored row's features to its own centre.
 

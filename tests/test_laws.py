@@ -123,6 +123,7 @@ def test_segment_laws(spark, small, scratch_dir):
     summary = {r.prediction: (r.members, r.sse) for r in segmentation.train_segments(spark, small, root).collect()}
     profiles = spark.read.parquet(f"{root}/profiles").toPandas()
     assert sum(m for m, _ in summary.values()) == len(profiles)
+    assert spark.read.parquet(f"{root}/model_summary").first().training_rows == len(profiles)
     centres_df = segmentation.segment_centers(spark, small, root).toPandas()
     assert len(centres_df) == 336
     feats = profiles[SLOT_LABELS].to_numpy(dtype=float)
