@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found by winnowed fingerprints.
 
-Of every ``WINDOW`` consecutive word 4-grams the smallest hash is kept, on both
+Of every ``WINDOW`` consecutive word 6-grams the smallest hash is kept, on both
 sides, so a shared span of ``SPAN`` words always shares a fingerprint.  Texts
 and items that meet in a fingerprint are compared word by word along its
 diagonal, which finds every shared span and drops chance meetings.
@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiscope.llm.store import stored
+from mobiscope.llm.store import early_filters, stored
 from mobiscope.llm.text import ascii_lower, run_hash, word_hashes, words
 
 #: A document word counts as hit inside this many consecutive words of an item.
 SPAN = 13
-GRAM = 4
+GRAM = 6
 WINDOW = SPAN - GRAM + 1
 #: A document is contaminated if at least one word in this many is hit.
 CLEAN_WORDS_PER_HIT = 20
@@ -86,7 +86,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     met = marked.select("text_key", F.explode("prints").alias("print")).join(index, "print").distinct()
     met = stored(met.groupBy("text_key", "item").agg(F.collect_list(F.struct("print", "at")).alias("met")), "meetings")
-    own = texts.join(met.select("text_key").distinct(), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
+    with early_filters(docs.sparkSession):
+        own = stored(texts.join(met.where(F.size("met") > 0).select("text_key"), "text_key").select("text_key", "text").distinct(), "met-texts")
     own = own.select("text_key", F.transform(words(F.col("text")), ascii_lower).alias("doc_words"))
     own = own.withColumn("hashes", F.transform("doc_words", lambda w: F.xxhash64(w))).withColumn("grams", _grams(F.col("hashes"), GRAM))
 

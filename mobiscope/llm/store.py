@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from mobiscope.session import new_run_root
 
@@ -17,3 +20,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_root(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def early_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows by a Bloom filter of the join keys before it shuffles them, whatever the table's size.
+
+    Meant for joins that keep few of many wide rows; the session's own
+    setting returns afterwards.
+    """
+    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
