@@ -104,7 +104,7 @@ def fit(rows: DataFrame, features: int = 384, width: float = 4.0, ridge: float =
     Every task sums its part of the normal equations; the driver adds up one
     fixed-size matrix per ``_FIT_ROWS`` rows.  Without rows every score is 0.5.
     """
-    rows = stored(rows.select("doc_id", "stats", "y"), "labelled-statistics")
+    rows = stored(rows.select("doc_id", "stats", "y", "weight"), "labelled-statistics")
     size = len(statistics("a"))
     moments = rows.agg(F.count("*"), *[f(F.get("stats", F.lit(i))) for f in (F.avg, F.stddev_pop) for i in range(size)]).first()
     random = np.random.default_rng(seed)
@@ -120,7 +120,8 @@ def fit(rows: DataFrame, features: int = 384, width: float = 4.0, ridge: float =
         normal = np.zeros((total, total + 1))
         for batch in batches:
             z = model.features(_matrix(batch.column("stats")))
-            normal += z.T @ np.column_stack([z, batch.column("y").to_numpy()])
+            weighted = z * batch.column("weight").to_numpy()[:, None]
+            normal += weighted.T @ np.column_stack([z, batch.column("y").to_numpy()])
         yield pa.RecordBatch.from_arrays([pa.array([normal.tobytes()])], ["part"])
 
     parts = rows.where(~for_calibration).repartition(math.ceil(moments[0] / _FIT_ROWS)).mapInArrow(equations, "part binary")
@@ -130,10 +131,10 @@ def fit(rows: DataFrame, features: int = 384, width: float = 4.0, ridge: float =
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = np.round(model.raw(_matrix(batch.column("stats"))) * _BINS) / _BINS
-            yield pa.RecordBatch.from_arrays([pa.array(raw), batch.column("y")], ["raw", "y"])
+            yield pa.RecordBatch.from_arrays([pa.array(raw), batch.column("y"), batch.column("weight")], ["raw", "y", "weight"])
 
-    bins = rows.where(for_calibration).mapInArrow(valued, "raw double, y double").groupBy("raw")
-    bins = bins.agg(F.avg("y").alias("label"), F.count("*").cast("double").alias("n"))
+    bins = rows.where(for_calibration).mapInArrow(valued, "raw double, y double, weight double").groupBy("raw")
+    bins = bins.agg((F.sum(F.col("y") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("n"))
     if bins.isEmpty():
         model.steps, model.values = np.array([0.0, 1.0]), np.array([0.0, 1.0])
         return model
@@ -146,7 +147,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = 200_000)
     """``doc_id`` and ``score`` (0 to 1, higher: better) of every row of ``docs``.
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) teaches the model, from at most
-    about ``fit_rows`` documents that are not held out.  Null and empty texts
+    about ``fit_rows`` documents of each label that are not held out.  Null and empty texts
     are scored like any other; columns besides ``doc_id`` and ``text`` play no
     part.
     """
