@@ -73,7 +73,7 @@ def _start(texts: list[np.ndarray], y: np.ndarray, random: np.random.Generator)
         seen[int(label), np.unique(words)] += 1
     totals = np.array([max(1, (y == 0).sum()), max(1, (y == 1).sum())])
     rate = seen.sum(axis=0) / totals.sum()
-    lean = (seen[1] - totals[1] * rate) / np.sqrt(totals[1] * rate * (1 - rate) + 1)
+    lean = (seen[1] - totals[1] * rate) / np.sqrt(totals[1] * rate * (1 - rate) + 3)
     embeddings = random.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
     embeddings[:, 0] = np.clip(lean / 4, -1, 3)
     embeddings[0] = 0
@@ -83,10 +83,16 @@ def _start(texts: list[np.ndarray], y: np.ndarray, random: np.random.Generator)
     return ToxicityModel(embeddings, filters, np.append(np.full(len(WIDTHS) * FILTERS, 0.2), -2.0))
 
 
-def train(texts: list[np.ndarray], y: np.ndarray, weight: np.ndarray, epochs: int = 4, rate: float = 0.05, seed: int = 5) -> ToxicityModel:
-    """Fit by Adagrad on the weighted logistic loss; only the words behind each largest response learn."""
+def train(texts: list[np.ndarray], y: np.ndarray, weight: np.ndarray, epochs: int = 20, rate: float = 0.1, seed: int = 5) -> ToxicityModel:
+    """Fit by Adagrad on the weighted logistic loss; only the words behind each largest response learn.
+
+    Half of the texts set the embeddings' start and the other half train the
+    network, so words seen once cannot give their text's label away.
+    """
     random = np.random.default_rng(seed)
-    model = _start(texts, y, random)
+    first = random.random(len(texts)) < 0.5
+    model = _start([t for t, f in zip(texts, first) if f], y[first], random)
+    rest = np.flatnonzero(~first)
     slots = [np.full_like(a, 1e-2) for a in (model.embeddings, *model.filters, model.output)]
 
     def step(array: np.ndarray, slot: np.ndarray, at, gradient: np.ndarray) -> None:
@@ -94,7 +100,7 @@ def train(texts: list[np.ndarray], y: np.ndarray, weight: np.ndarray, epochs: in
         array[at] -= rate * gradient / np.sqrt(slot[at])
 
     for _ in range(epochs):
-        order = random.permutation(len(texts))
+        order = random.permutation(rest)
         for i in range(0, len(order), _BATCH):
             rows = order[i : i + _BATCH]
             best, where, flat = model.pooled([texts[r] for r in rows])
