@@ -53,6 +53,8 @@ def ingest(spark: SparkSession, path: str, root: str, digest=text_digest, files_
     schema = spark.read.parquet(path).select("doc_id", "text").schema
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKS)
+    # Else every partition reserves megabytes of disk for logs of a few kilobytes.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     exactly = f"{path[:-1]}[{path[-1]}]"  # as a pattern, a path may also be a single file
     arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(exactly)
@@ -76,11 +78,14 @@ def exact_duplicates(spark: SparkSession, path: str, root: str, digest=text_dige
     kept.  An empty table gives an empty result.
     """
     entries = stored(ingest(spark, path, root, digest), "digests")
-    table = _rows(spark.read.parquet(path), digest)
-    placed = stored(table.select("doc_id", "length", "place", "digest"), "places")
-    hits = entries.where("n > 1").select("digest", F.col("best.place").alias("keeper"))
+    placed = stored(_rows(spark.read.parquet(path), digest).drop("plain"), "places")
+    hits = entries.where("n > 1").select("digest", "n", F.col("best.place").alias("keeper"))
+    hits = stored(placed.join(hits, "digest").withColumn("spot", F.xxhash64("place.file", "place.nth")), "hits")
+    source = spark.read.parquet(path).select(F.col("text"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth"))
+    at_place = (F.xxhash64("file", "nth") == F.col("spot")) & (F.col("file") == F.col("place.file")) & (F.col("nth") == F.col("place.nth"))
     with early_filters(spark):
-        texts = stored(table.join(hits, "digest").select("digest", "keeper", "place", "doc_id", "length", "plain"), "hit-texts")
+        found = source.join(hits.where("n > 1"), at_place)
+        texts = stored(found.select("digest", "keeper", "place", "doc_id", "length", normalised(F.col("text")).alias("plain")), "hit-texts")
     keepers = texts.where("place = keeper").select("digest", F.col("plain").alias("kept_plain"))
     other = stored(texts.join(keepers, "digest").where("plain != kept_plain").drop("kept_plain"), "collisions")
     split = other.groupBy("digest", "plain").agg(F.count("*").alias("n"), _best().alias("best"))
