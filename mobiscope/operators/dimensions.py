@@ -101,15 +101,15 @@ def typed_antennas(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def locate_sites(sites: DataFrame, cities: DataFrame, city_rows: int | None = None) -> DataFrame:
+def locate_sites(sites: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per (typed antenna line, city containing it), antennas-table columns."""
-    located = locate_points(sites, cities, polygon_rows=city_rows)
+    located = locate_points(sites, cities)
     return located.select(*ANTENNA_COLUMNS)
 
 
-def clean_antennas(lines: DataFrame, cities: DataFrame, city_rows: int | None = None) -> DataFrame:
+def clean_antennas(lines: DataFrame, cities: DataFrame) -> DataFrame:
     """The antennas table: one row per (antenna line, city containing it)."""
-    return locate_sites(typed_antennas(lines), cities, city_rows)
+    return locate_sites(typed_antennas(lines), cities)
 
 
 def antenna_quarantine(lines: DataFrame) -> DataFrame:
@@ -162,10 +162,10 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: str) -> Dat
     return latest_by_key(current.unionByName(updates), key)
 
 
-def locate_positions(positions: DataFrame, cities: DataFrame, city_rows: int | None = None) -> DataFrame:
+def locate_positions(positions: DataFrame, cities: DataFrame) -> DataFrame:
     """Attach ``located_in``: the ascending distinct names of containing cities
     (empty when none)."""
-    inside = locate_points(positions.select("antennaid", "x", "y"), cities.select("cityname", *CITY_COLUMNS[2:12]), polygon_rows=city_rows)
+    inside = locate_points(positions.select("antennaid", "x", "y"), cities.select("cityname", *CITY_COLUMNS[2:12]))
     names = inside.groupBy("antennaid").agg(F.array_sort(F.collect_set("cityname")).alias("located_in"))
     return positions.join(names, "antennaid", "left").withColumn(
         "located_in", F.coalesce(F.col("located_in"), F.array().cast("array<string>"))

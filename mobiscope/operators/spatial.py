@@ -1,25 +1,28 @@
 """Point-in-polygon join of cell sites with city boundaries.
 
-Each polygon's bounding box is covered by square grid cells; each point falls
-in exactly one cell.  Points and polygons are equi-joined on the cell, then the
-exact even-odd test decides.  A point therefore meets only the few polygons
-whose boxes cover its cell, and never yields a duplicate row for one polygon.
-
-The polygon side is broadcast only after its row count has been checked
-against ``broadcast_limit``; beyond that both sides are shuffled on the cell,
-so the join scales with either side.
+Each polygon's bounding box is covered by square grid cells, from the finest of
+a few grids in which the box is at most ``BOX_CELLS`` cells wide and high.  A
+point falls in one cell of each grid.  Points and polygons are equi-joined on
+grid and cell, then the exact even-odd test decides.  A point therefore meets
+only polygons whose boxes are near it, a polygon of any extent has a bounded
+number of cells, and no pair appears twice.  Spark picks the join from the
+sides' sizes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiscope.functions.geometry import point_in_ring
 
 DEFAULT_CELL_DEGREES = 0.125
-DEFAULT_BROADCAST_LIMIT = 200_000
 CITY_VERTICES = 5
+BOX_CELLS = 16
+#: Grids in use, each ``BOX_CELLS`` times coarser than the one before.
+GRIDS = 4
 
 
 def city_ring(prefix: str = "") -> list[tuple[Column, Column]]:
@@ -27,58 +30,39 @@ def city_ring(prefix: str = "") -> list[tuple[Column, Column]]:
     return [(F.col(f"{prefix}lon{i}"), F.col(f"{prefix}lat{i}")) for i in range(1, CITY_VERTICES + 1)]
 
 
-def _cell(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(size)).cast("long")
+def _cell(c: Column, size: float, grid: int) -> Column:
+    """The cell of ``c`` in a grid; in the coarsest, all that lies far out shares the outermost cells."""
+    cell = c / F.lit(size * BOX_CELLS**grid)
+    if grid == GRIDS - 1:
+        cell = F.greatest(F.lit(-BOX_CELLS / 2), F.least(F.lit(BOX_CELLS / 2), cell))
+    return F.floor(cell).cast("long")
 
 
 def polygon_cells(polygons: DataFrame, cell_degrees: float) -> DataFrame:
-    """One row per (polygon, grid cell touching its bounding box)."""
+    """One row per (polygon, cell of its grid touching its bounding box)."""
     ring = city_ring()
-    lons = [lon for lon, _ in ring]
-    lats = [lat for _, lat in ring]
-    defined = F.lit(True)
-    for lon, lat in ring:
-        defined = defined & lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
-    boxed = polygons.where(defined).select(
-        "*",
-        _cell(F.least(*lons), cell_degrees).alias("_cx0"),
-        _cell(F.greatest(*lons), cell_degrees).alias("_cx1"),
-        _cell(F.least(*lats), cell_degrees).alias("_cy0"),
-        _cell(F.greatest(*lats), cell_degrees).alias("_cy1"),
-    )
-    return (
-        boxed.withColumn("_cx", F.explode(F.sequence("_cx0", "_cx1")))
-        .withColumn("_cy", F.explode(F.sequence("_cy0", "_cy1")))
-        .drop("_cx0", "_cx1", "_cy0", "_cy1")
-    )
+    lons, lats = [lon for lon, _ in ring], [lat for _, lat in ring]
+    defined = reduce(lambda a, c: a & c.isNotNull() & ~F.isnan(c), [*lons, *lats], F.lit(True))
+    extent = F.greatest(F.greatest(*lons) - F.least(*lons), F.greatest(*lats) - F.least(*lats))
+    grid = sum((extent > cell_degrees * (BOX_CELLS - 1) * BOX_CELLS**g).cast("int") for g in range(GRIDS - 1))
+    boxed = polygons.where(defined).withColumn("_grid", grid)
+    by_grid = lambda c: F.coalesce(*[F.when(F.col("_grid") == g, _cell(c, cell_degrees, g)) for g in range(GRIDS)])
+    across = F.sequence(by_grid(F.least(*lons)), by_grid(F.greatest(*lons)))
+    up = F.sequence(by_grid(F.least(*lats)), by_grid(F.greatest(*lats)))
+    return boxed.withColumn("_cx", F.explode(across)).withColumn("_cy", F.explode(up))
 
 
 def locate_points(
-    points: DataFrame,
-    polygons: DataFrame,
-    x: str = "x",
-    y: str = "y",
-    *,
-    cell_degrees: float = DEFAULT_CELL_DEGREES,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    polygon_rows: int | None = None,
+    points: DataFrame, polygons: DataFrame, x: str = "x", y: str = "y", *, cell_degrees: float = DEFAULT_CELL_DEGREES
 ) -> DataFrame:
     """Inner spatial join: one row per (point row, polygon containing it).
 
     ``polygons`` carries the city columns (lon1..lat5 and any payload).  A
     point in no polygon is absent; a point in two polygons appears twice.
-    ``polygon_rows`` may pass a known row count to skip the size check.
     """
-    if polygon_rows is None:
-        polygon_rows = polygons.count()
-    cells = polygon_cells(polygons, cell_degrees)
-    if polygon_rows <= broadcast_limit:
-        cells = F.broadcast(cells)
-    px = F.col(x)
-    py = F.col(y)
-    pts = points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)).select(
-        "*", _cell(px, cell_degrees).alias("_cx"), _cell(py, cell_degrees).alias("_cy")
-    )
-    joined = pts.join(cells, ["_cx", "_cy"], "inner")
-    inside = point_in_ring(F.col(x), F.col(y), city_ring())
-    return joined.where(inside).drop("_cx", "_cy")
+    px, py = F.col(x), F.col(y)
+    cells = [F.struct(F.lit(g).alias("_grid"), _cell(px, cell_degrees, g).alias("_cx"), _cell(py, cell_degrees, g).alias("_cy")) for g in range(GRIDS)]
+    known = points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py))
+    placed = known.select("*", F.inline(F.array(*cells)))
+    joined = placed.join(polygon_cells(polygons, cell_degrees), ["_grid", "_cx", "_cy"], "inner")
+    return joined.where(point_in_ring(px, py, city_ring())).drop("_grid", "_cx", "_cy")

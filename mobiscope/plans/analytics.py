@@ -168,10 +168,12 @@ def previous_in_order(rows: DataFrame, order: str, bucket: Column, value: str) -
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event file: valid lines, lines whose time is over an hour before the
-    previous file landed, and the oldest event time."""
+    latest earlier landing, and the oldest event time.  Files that landed at the
+    same moment have the same earlier landing."""
     fs = _fs(spark, data_dir)
     files = fs.manifest.where(F.col("feed") == feeds.EVENTS.name).select("file_name", "landed_at")
-    ordered = previous_in_order(files, "landed_at", F.to_date("landed_at"), "landed_at")
+    moments = previous_in_order(files.select("landed_at").distinct(), "landed_at", F.to_date("landed_at"), "landed_at")
+    ordered = files.join(moments, "landed_at")
     timed = ev.timed_events(fs.event_lines, "src_file")
     per_file = timed.join(ordered, timed.src_file == ordered.file_name, "inner")
     late = F.col("prev_landed_at").isNotNull() & (F.col("ts") < F.col("prev_landed_at") - F.expr("INTERVAL 1 HOUR"))

@@ -17,10 +17,6 @@ from mobiscope.operators import events as ev
 from mobiscope.sources import feeds
 
 
-# Largest site-to-city map broadcast to the event side (about 40 bytes a row).
-SITE_BROADCAST_ROWS = 2_000_000
-
-
 class FeedSet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -63,11 +59,6 @@ class FeedSet:
     def cities(self) -> DataFrame:
         return dims.clean_cities(self.city_lines)
 
-    @cached_property
-    def city_rows(self) -> int:
-        """Row count of the cities table: the checked size of the polygon side."""
-        return self.cities.count()
-
     @cached_property
     def clients(self) -> DataFrame:
         return dims.clean_clients(self.client_lines)
@@ -76,21 +67,17 @@ class FeedSet:
     def positions(self) -> DataFrame:
         """Current position of every cell site with ``located_in``."""
         latest = dims.latest_by_key(dims.latest_positions_candidates(self.antenna_lines, self.manifest), "antennaid")
-        return dims.locate_positions(latest.drop("_order"), self.cities, self.city_rows)
+        return dims.locate_positions(latest.drop("_order"), self.cities)
 
     @cached_property
     def site_cities(self) -> DataFrame:
         """(antennaid, cityname) for every located site.
 
         The map has one row per (site, containing city): it grows with the
-        number of cell sites, not with traffic.  It is broadcast to the event
-        side only after its row count is checked against ``SITE_BROADCAST_ROWS``;
-        a larger map is shuffle-joined, with AQE splitting the hot site.
+        number of cell sites, not with traffic.  Spark broadcasts it to the
+        event side or shuffles both, by measured size.
         """
-        sites = dims.antenna_cities(self.positions)
-        if sites.count() <= SITE_BROADCAST_ROWS:
-            return F.broadcast(sites)
-        return sites
+        return dims.antenna_cities(self.positions)
 
     @cached_property
     def latest_clients(self) -> DataFrame:

@@ -51,13 +51,13 @@ def relocate_antennas(wh: Warehouse, cities: DataFrame | None = None) -> DataFra
     """Rebuild the antennas table from the stored sites and the stored cities
     (or ``cities`` when given)."""
     cities = wh.read("cities") if cities is None else cities
-    located = dims.locate_sites(wh.read("antenna_sites"), cities, cities.count())
+    located = dims.locate_sites(wh.read("antenna_sites"), cities)
     return wh.write(located, "antennas")
 
 
 def load_antennas(wh: Warehouse, lines: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Replace the typed sites, their quarantine and the located antennas table."""
-    wh.write(dims.antenna_quarantine(lines), "quarantine/antennas", files=1)
+    wh.write(dims.antenna_quarantine(lines), "quarantine/antennas")
     wh.write(dims.typed_antennas(lines), "antenna_sites")
     return relocate_antennas(wh, cities)
 
@@ -71,13 +71,13 @@ def cities_for_location(wh: Warehouse, data_dir: str) -> DataFrame:
     manifest = feeds.read_manifest(wh.spark, data_dir)
     loaded = manifest.where((F.col("feed") == feeds.CITIES.name) & (F.col("zone") == feeds.ZONE_ARCHIVE))
     lines = feeds.read_feed(wh.spark, data_dir, feeds.CITIES).join(
-        F.broadcast(loaded.select(F.col("file_name").alias("src_file"))), "src_file", "left_semi"
+        loaded.select(F.col("file_name").alias("src_file")), "src_file", "left_semi"
     )
     return dims.clean_cities(lines)
 
 
 def load_clients(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    wh.write(dims.client_quarantine(lines), "quarantine/clients", files=1)
+    wh.write(dims.client_quarantine(lines), "quarantine/clients")
     return wh.write(dims.clean_clients(lines), "clients")
 
 
@@ -103,6 +103,8 @@ def load_events(wh: Warehouse, lines: DataFrame) -> DataFrame:
     wh.write(audit, "load_audit", files=1)
     wh.write(ev.time_quarantine(lines), "quarantine/events")
     wh.write(pr.week_hour_profile(stored, pr.PAIR_TOTAL), "profiles")
+    if wh.exists("profiles_slot_count"):
+        wh.write(pr.week_hour_profile(stored, pr.SLOT_COUNT), "profiles_slot_count")
     return stored
 
 
@@ -157,12 +159,12 @@ def pending_lines(wh: Warehouse, data_dir: str, feed: feeds.Feed) -> tuple[DataF
     """(listing, lines): the stored listing of pending files and their lines.
 
     The lines are a semi-join of the feed with the listing, which holds one
-    row per file, so the join is planned as a broadcast of the listing.
+    row per file, and Spark plans the join from its stored size.
     """
     manifest = feeds.read_manifest(wh.spark, data_dir)
     listing = wh.pending_files(manifest, feed)
     lines = feeds.read_feed(wh.spark, data_dir, feed)
-    chosen = lines.join(F.broadcast(listing.select(F.col("file_name").alias("src_file"))), "src_file", "left_semi")
+    chosen = lines.join(listing.select(F.col("file_name").alias("src_file")), "src_file", "left_semi")
     return listing, chosen
 
 
@@ -233,7 +235,7 @@ def append_pending_events(spark: SparkSession, data_dir: str, root: str, include
     listing = wh.pending_files(manifest, feeds.EVENTS)
     if not listing.isEmpty():
         lines = feeds.read_feed(spark, data_dir, feeds.EVENTS)
-        chosen = lines.join(F.broadcast(listing.select(F.col("file_name").alias("src_file"))), "src_file", "left_semi")
+        chosen = lines.join(listing.select(F.col("file_name").alias("src_file")), "src_file", "left_semi")
         events = ev.clean_events(chosen, keep=("src_file",))
         wh.write(events, "events_history", mode="overwrite", partition_by=["src_file"], dynamic_partitions=True)
         wh.archive(listing)
@@ -252,6 +254,8 @@ def events_by_day(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """
     wh = Warehouse(spark, root)
     events = ev.clean_events(feeds.read_feed(spark, data_dir, feeds.EVENTS))
+    # One task writes a day, or an even part of a large one, not every task a file for every day.
+    events = events.hint("rebalance", "year", "month", "day")
     wh.write(events, "events_by_day", partition_by=["year", "month", "day"], dynamic_partitions=True)
     stored = read_events_by_day(wh)
     return stored.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
@@ -271,7 +275,7 @@ def _merge_batch(wh: Warehouse, data_dir: str, feed: feeds.Feed, zone: str, ledg
     chosen = manifest.where(F.col("zone") == zone).withColumn("zone", F.lit(feeds.ZONE_INBOX))
     listing = wh.pending_files(chosen, feed, ledger)
     lines = feeds.read_feed(wh.spark, data_dir, feed).join(
-        F.broadcast(listing.select(F.col("file_name").alias("src_file"))), "src_file", "left_semi"
+        listing.select(F.col("file_name").alias("src_file")), "src_file", "left_semi"
     )
     return manifest, listing, lines
 
@@ -304,7 +308,7 @@ def merge_antenna_positions(spark: SparkSession, data_dir: str, root: str, zone:
     if current is None:
         return spark.createDataFrame([], "antennaid string, intensity int, x double, y double, located_in array<string>")
     cities = _cities(wh, data_dir)
-    located = dims.locate_positions(current.drop("_order"), cities, cities.count())
+    located = dims.locate_positions(current.drop("_order"), cities)
     return located.select("antennaid", "intensity", "x", "y", "located_in")
 
 

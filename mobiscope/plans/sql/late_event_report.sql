@@ -8,7 +8,8 @@ WITH valid AS (
   WHERE regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}-([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}')
     AND try_strptime(substr(date, 1, 10), '%d/%m/%Y') IS NOT NULL
 ), f AS (
-  SELECT file_name, landed_at, lag(landed_at) OVER (ORDER BY landed_at) AS prev_landed
+  SELECT file_name, landed_at,
+         max(landed_at) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prev_landed
   FROM landed_files WHERE feed = 'events'
 )
 SELECT f.file_name, f.landed_at, CAST(count(*) AS BIGINT) AS valid_lines,

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobiscope.sources.tables import path_exists
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -71,8 +73,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """All lines of a feed, header lines included."""
-    return read_table(spark, data_dir, feed.table)
+    """All lines of a feed, header lines included.
+
+    They come from the feed's table in ``data_dir`` or, where there is none,
+    from landed text files in the folder named after the feed.
+    """
+    if path_exists(spark, table_path(data_dir, feed.table)):
+        return read_table(spark, data_dir, feed.table)
+    return read_landed_text(spark, f"{data_dir.rstrip('/')}/{feed.name}", feed)
 
 
 def data_lines(lines: DataFrame, feed: Feed) -> DataFrame:
