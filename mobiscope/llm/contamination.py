@@ -123,5 +123,5 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``benchmark`` contaminates."""
-    dirty = contamination(docs, benchmark).where("contaminated").select("text_key").distinct()
+    dirty = stored(contamination(docs, benchmark).where("contaminated").select("text_key").distinct(), "contaminated-texts")
     return docs.join(dirty, F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary")) == dirty["text_key"], "left_anti")

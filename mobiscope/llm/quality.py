@@ -176,4 +176,5 @@ def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     without an id stay.
     """
     low = quality_scores(docs, labels).groupBy("doc_id").agg(F.max("score").alias("best")).where(F.col("best") < THRESHOLD)
-    return docs.join(low.where("doc_id is not null").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rejected = stored(low.where("doc_id is not null").select("doc_id"), "rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)

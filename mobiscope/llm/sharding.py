@@ -8,6 +8,7 @@ more than a shard can take in balance; then its rows are divided by id.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,15 +30,32 @@ def text_metadata(text: Column) -> dict[str, Column]:
     return {"size": F.log2(size + 1), "script": (size - F.length(text)) / (size + 1), "lines": F.log2(breaks + 1)}
 
 
-def _positions(points: DataFrame, names: list[str]) -> DataFrame:
-    """Scale every dimension to whole numbers from 0 to ``_TOP``; null stands at 0."""
-    ends = points.agg(*[f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.min, F.max)]).first()
-    scaled = {}
-    for n in names:
-        low, high = ends[f"min_{n}"], ends[f"max_{n}"]
-        wide = high is not None and high > low
-        scaled[n] = F.coalesce(F.floor((F.col(n) - low) / (high - low) * _TOP), F.lit(0)) if wide else F.lit(0).cast("long")
-    return points.withColumns(scaled)
+@dataclass
+class Tree:
+    """A k-d tree: the range of each dimension, the cuts of each level (cell, dimension, last key of its lower side) and the shard of each leaf."""
+
+    ranges: dict[str, tuple[float, float]]
+    levels: list[list[tuple[int, str, int]]]
+    shards: dict[int, int]
+
+
+def _positions(points: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """Scale every dimension to whole numbers from 0 to ``_TOP``, and start in cell 0; null stands at 0."""
+    scale = lambda n, low, high: F.coalesce(F.floor((F.col(n) - low) / (high - low) * _TOP), F.lit(0)) if high > low else F.lit(0).cast("long")
+    return points.withColumns({n: scale(n, *ends) for n, ends in ranges.items()} | {"cell": F.lit(0).cast("long")})
+
+
+def _key(names: list[str]) -> Column:
+    """Where a point stands along ``dimension``: its position, then the hashes in ``tie``."""
+    along = F.coalesce(*[F.when(F.col("dimension") == n, F.col(n)) for n in names])
+    return F.shiftleft(along, 4 * _BITS).bitwiseOR(F.col("tie"))
+
+
+def _descend(points: DataFrame, cuts: list[tuple[int, str, int]], names: list[str]) -> DataFrame:
+    """Move the points of every cell that is cut into one of its two halves."""
+    table = F.broadcast(points.sparkSession.createDataFrame(cuts, "cell long, dimension string, last long"))
+    child = F.col("cell") * 2 + 1 + (_key(names) > F.col("last")).cast("long")
+    return points.join(table, "cell", "left").withColumn("cell", F.coalesce(child, F.col("cell"))).drop("dimension", "last")
 
 
 def _cut(points: DataFrame, cells: dict[int, tuple[int, float]], names: list[str]) -> list[tuple[int, str, int]]:
@@ -57,9 +75,7 @@ def _cut(points: DataFrame, cells: dict[int, tuple[int, float]], names: list[str
             break
         rows = [(c, n, prefix, float(goal), cells[c][1] * TOLERANCE) for c, (n, prefix, goal) in open_cells.items()]
         wanted = F.broadcast(spark.createDataFrame(rows, "cell long, dimension string, prefix long, goal double, slack double"))
-        along = F.coalesce(*[F.when(F.col("dimension") == n, F.col(n)) for n in names])
-        key = F.shiftleft(along, 4 * _BITS).bitwiseOR(F.col("tie"))
-        inside = points.join(wanted, "cell").withColumn("key", key).where(F.shiftright("key", shift + _BITS) == F.col("prefix"))
+        inside = points.join(wanted, "cell").withColumn("key", _key(names)).where(F.shiftright("key", shift + _BITS) == F.col("prefix"))
         sums = inside.groupBy("cell", "goal", "slack", F.shiftright("key", shift).alias("bin")).agg(F.sum("weight").alias("weight"))
         upto = F.sum("weight").over(Window.partitionBy("cell").orderBy("bin"))
         sums = sums.withColumn("upto", upto).where("upto - weight <= goal and (upto >= goal or goal - upto <= slack)")
@@ -78,33 +94,39 @@ def _cut(points: DataFrame, cells: dict[int, tuple[int, float]], names: list[str
     return done
 
 
-def kd_shards(points: DataFrame, dimensions: list[str], target: float) -> DataFrame:
-    """``points`` with ``shard``: cells of about ``target`` weight, numbered from 0.
+def grow_tree(points: DataFrame, dimensions: list[str], target: float) -> Tree:
+    """Cut ``points`` until every cell has about ``target`` weight.
 
     ``points`` has ``weight``, the numeric ``dimensions`` and ``tie`` (48 bits:
     a hash of the text, then one of the row).  The driver holds the tree, which
-    has one cut per shard.  An empty table gives an empty result.
+    has one cut per shard.
     """
-    points = stored(_positions(points, dimensions).withColumn("cell", F.lit(0).cast("long")), "points")
-    total = float(points.agg(F.sum("weight")).first()[0] or 0)
-    cells = {0: (max(1, ceil(total / target - 1e-9)), total)} if total else {}
-    first = {0: 0}
-    while splitting := {c: v for c, v in cells.items() if v[0] > 1}:
-        cuts = _cut(points, splitting, dimensions)
-        table = points.sparkSession.createDataFrame([(c, n, last) for c, n, last in cuts], "cell long, dimension string, last long")
-        along = F.coalesce(*[F.when(F.col("dimension") == n, F.col(n)) for n in dimensions])
-        upper = F.shiftleft(along, 4 * _BITS).bitwiseOR(F.col("tie")) > F.col("last")
-        child = F.col("cell") * 2 + 1 + F.coalesce(upper.cast("long"), F.lit(0))
-        placed = points.join(F.broadcast(table), "cell", "left").withColumn("cell", F.when(F.col("last").isNull(), F.col("cell")).otherwise(child))
-        points = stored(placed.select(*points.columns), "points")
+    ends = points.agg(F.sum("weight"), *[f(n) for n in dimensions for f in (F.min, F.max)]).first()
+    total, known = float(ends[0] or 0), [float(x or 0) for x in ends[1:]]
+    tree = Tree(dict(zip(dimensions, zip(known[::2], known[1::2]))), [], {0: 0})
+    points = _positions(points.select("weight", "tie", *dimensions), tree.ranges)
+    cells = {0: (max(1, ceil(total / target - 1e-9)), total)}
+    while splitting := {c: v for c, v in cells.items() if v[0] > 1 and v[1]}:
+        points = stored(points, "points")
+        tree.levels.append(_cut(points, splitting, dimensions))
+        points = _descend(points, tree.levels[-1], dimensions)
         weights = {row.cell: float(row.weight) for row in points.groupBy("cell").agg(F.sum("weight").alias("weight")).collect()}
-        for c, _, _ in cuts:
-            shards, _ = cells.pop(c)
-            lower, start = shards // 2, first.pop(c)
-            for child_cell, count, begin in ((2 * c + 1, lower, start), (2 * c + 2, shards - lower, start + lower)):
-                cells[child_cell], first[child_cell] = (count if child_cell in weights else 1, weights.get(child_cell, 0.0)), begin
-    named = points.sparkSession.createDataFrame(list(first.items()), "cell long, shard int")
-    return points.join(F.broadcast(named), "cell").drop("cell", *dimensions)
+        for c, _, _ in tree.levels[-1]:
+            shards, start = cells.pop(c)[0], tree.shards.pop(c)
+            lower = shards // 2
+            for half, count, begin in ((2 * c + 1, lower, start), (2 * c + 2, shards - lower, start + lower)):
+                cells[half], tree.shards[half] = (count, weights.get(half, 0.0)), begin
+    return tree
+
+
+def place(points: DataFrame, tree: Tree) -> DataFrame:
+    """``points`` with ``shard``, the leaf of ``tree`` they fall in; nothing is shuffled."""
+    names = list(tree.ranges)
+    points = _positions(points, tree.ranges)
+    for cuts in tree.levels:
+        points = _descend(points, cuts, names)
+    leaves = points.sparkSession.createDataFrame(list(tree.shards.items()), "cell long, shard int")
+    return points.join(F.broadcast(leaves), "cell").drop("cell", "tie", *names)
 
 
 def _sized(docs: DataFrame, rows: Column) -> tuple[DataFrame, list[str]]:
@@ -123,7 +145,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     points, dimensions = _sized(docs, F.struct(F.col("doc_id"), crc.alias("text_crc32")))
     points = stored(points, "document-sizes")
     total = points.agg(F.sum("weight")).first()[0] or 1
-    placed = stored(kd_shards(points, dimensions, total / shards).select("row.*", F.col("weight").alias("size"), "shard"), "shards")
+    placed = stored(place(points, grow_tree(points, dimensions, total / shards)).select("row.*", F.col("weight").alias("size"), "shard"), "shards")
     return with_slots(placed).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
@@ -152,4 +174,5 @@ def sharded(docs: DataFrame, target_bytes: float) -> DataFrame:
     """
     columns = [c for c in docs.columns if c != "shard"]
     points, dimensions = _sized(docs, F.struct(*[docs[c] for c in columns]))
-    return kd_shards(points, dimensions, target_bytes).select("row.*", "shard")
+    sizes = stored(points.select("weight", "tie", *dimensions), "text-sizes")
+    return place(points, grow_tree(sizes, dimensions, target_bytes)).select("row.*", "shard")
