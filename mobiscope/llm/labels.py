@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobiscope.llm.store import stored
+
 _STEPS = 1 << 20
 
 
@@ -27,4 +29,4 @@ def training_rows(rows: DataFrame, labels: DataFrame, label: str, most: int) ->
     share = {y: min(1.0, most / max(1, counts.get(y, 0))) for y in (0.0, 1.0)}
     used = F.when(F.col("y") == 1, share[1.0]).otherwise(share[0.0])
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < used * _STEPS).withColumn("weight", 1 / used)
-    return rows.join(known, "doc_id")
+    return rows.join(stored(known, "known-labels").where("weight > 0"), "doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiscope.llm.labels import held_out, training_rows
-from mobiscope.llm.store import stored
+from mobiscope.llm.store import early_filters, stored
 
 BUCKETS = 1 << 16
 SIZE = 8
@@ -136,7 +136,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = 6_000) -
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sample = training_rows(texts, labels, "toxic", fit_rows).select("doc_id", "text", "y", "weight")
-    known = sorted((row.doc_id, row.y, row.weight, word_buckets(row.text)) for row in stored(sample, "toxicity-sample").toLocalIterator())
+    with early_filters(docs.sparkSession):
+        sample = stored(sample, "toxicity-sample")
+    known = sorted(((row.doc_id, row.y, row.weight, word_buckets(row.text)) for row in sample.toLocalIterator()), key=lambda row: row[:3])
     parts = None
     if known:
         y, weight = (np.array([row[i] for row in known]) for i in (1, 2))
