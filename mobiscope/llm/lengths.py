@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,6 +18,23 @@ from mobiscope.llm.store import stored
 #: How the byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Unicode white space, as ``\s`` in ``PATTERN`` reads it.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
+def token_count(text: str, encoding: tiktoken.Encoding, blanks: tiktoken.Encoding, long_run: int = 1000) -> int:
+    """Tokens of ``text`` under ``encoding``.
+
+    The look-ahead of ``PATTERN`` runs out of stack on very long white space, so
+    such runs are cut out where the pattern would cut them (a blank before a
+    word belongs to the word) and merged by ``blanks``, which keeps a run whole.
+    """
+    total = start = 0
+    for run in re.finditer(f"{SPACE}{{{long_run},}}", text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()])) + len(blanks.encode_ordinary(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
 
 
 def with_length(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -24,9 +42,9 @@ def with_length(docs: DataFrame, vocabulary: str) -> DataFrame:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(vocabulary).read_bytes().splitlines())}
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding, blanks = (tiktoken.Encoding("corpus", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PATTERN, r"\s+"))
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(1)]
+            lengths = [token_count(t.as_py() or "", encoding, blanks) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], ["doc_id", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(counted, "doc_id long, tokens long")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from mobiscope.llm import contamination, exact, labels, lengths, licenses, mixing, passages, quality, sharding, simhash, toxicity
@@ -147,6 +148,16 @@ def test_repeated_passages_cover_shared_words(docs, texts):
     assert spans[first][2] == first + 1 and spans[first][0] in (39, 40) and 60 <= spans[first][1] <= 62
 
 
+def test_long_blanks_count_as_the_tokenizer_counts_them():
+    ranks = {bytes([b]): b for b in range(256)} | {b"  ": 256, b"    ": 257, b" a": 258, b"\n ": 259}
+    plain, blanks = (tiktoken.Encoding("x", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (lengths.PATTERN, r"\s+"))
+    pick = random.Random(8)
+    for _ in range(500):
+        text = "".join(pick.choice(["a", "1", "!", " ", "  ", "    ", "\n", "\x1c", "\u3000"]) for _ in range(pick.randint(0, 20)))
+        assert lengths.token_count(text, plain, blanks, long_run=2) == len(plain.encode_ordinary(text))
+    assert lengths.token_count("a" + " " * 2_000_001 + "a", plain, blanks) == 1 + 500_000 + 1
+
+
 def test_length_report_answers_any_limit(spark):
     counts = [0, 3, 3, 7, 10]
     rows = lengths.length_histogram(spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "doc_id long, tokens long")).collect()
