@@ -54,7 +54,7 @@ def _short_runs(hashes: Column, length: int) -> Column:
     """Hashes of all runs of ``length`` words, made as for a short item."""
     first = F.slice(hashes, 1, F.greatest(F.size(hashes) - (length - 1), F.lit(0)))
     chain = lambda i: reduce(lambda a, k: F.xxhash64(a, F.get(hashes, i + k)), range(length), F.lit(0).cast("long"))
-    return F.array_distinct(F.transform(first, lambda _, i: chain(i)))
+    return F.transform(first, lambda _, i: chain(i))
 
 
 def _covered(starts: DataFrame) -> DataFrame:
@@ -76,31 +76,37 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts are compared once.
     """
     items = stored(_items(benchmark), "benchmark-items")
-    index = stored(items.select(F.xxhash64("item_id", "item_words").alias("item"), F.explode("prints").alias("p")).select("item", "p.print", "p.at"), "benchmark-prints")
+    index = items.select(F.xxhash64("item_id", "item_words").alias("item"), F.size("item_words").alias("item_size"), F.explode("prints").alias("p"))
+    index = stored(index.select("item", "item_size", "p.print", "p.at"), "benchmark-prints")
     short = sorted(row.span for row in items.where(F.size("item_words") < SPAN).select("span").distinct().collect())
 
     texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"))
     hashed = texts.select("doc_id", "text_key", word_hashes(words(F.col("text"))).alias("hashes")).withColumn("grams", _grams(F.col("hashes"), GRAM))
-    prints = F.flatten(F.array(_minima(F.col("grams")), *[_short_runs(F.col("hashes"), n) for n in short]))
+    prints = F.flatten(F.array(_minima(F.col("grams")), *[F.array_distinct(_short_runs(F.col("hashes"), n)) for n in short]))
     marked = stored(hashed.select("doc_id", "text_key", F.size("hashes").cast("long").alias("n_words"), prints.alias("prints")), "fingerprints")
 
-    met = marked.select("text_key", F.explode("prints").alias("print")).join(index, "print").distinct()
-    met = stored(met.groupBy("text_key", "item").agg(F.collect_list(F.struct("print", "at")).alias("met")), "meetings")
+    met = marked.select("text_key", F.explode("prints").alias("print")).join(index, "print", "left_semi").select("text_key").distinct()
+    met = stored(met, "meetings")
     with early_filters(docs.sparkSession):
-        own = stored(texts.join(met.where(F.size("met") > 0).select("text_key"), "text_key").select("text_key", "text").distinct(), "met-texts")
-    own = own.select("text_key", F.transform(words(F.col("text")), ascii_lower).alias("doc_words"))
-    own = own.withColumn("hashes", F.transform("doc_words", lambda w: F.xxhash64(w))).withColumn("grams", _grams(F.col("hashes"), GRAM))
-
+        own = stored(texts.join(met.where(F.length("text_key") > 0), "text_key").select("text_key", "text").distinct(), "met-texts")
+
+    # Every place of a known hash says where the item's first word would stand.
+    hashes = own.select("text_key", word_hashes(words(F.col("text"))).alias("hashes"))
+    runs = [_grams(F.col("hashes"), GRAM), *[_short_runs(F.col("hashes"), n) for n in short]]
+    placed = reduce(DataFrame.union, [hashes.select("text_key", F.posexplode(r).alias("place", "print")) for r in runs])
+    lines = placed.join(index, "print").select("text_key", "item", "item_size", (F.col("place") - F.col("at")).alias("offset")).distinct()
+    lines = lines.groupBy("text_key").agg(F.collect_list(F.struct("item", "item_size", "offset")).alias("lines"))
+
+    # Only the words beside an item travel on, so a very long text is split into words once and never shuffled as such.
+    own = own.join(lines, "text_key").select("text_key", "lines", F.transform(words(F.col("text")), ascii_lower).alias("doc_words"))
+    beside = lambda x: F.slice("doc_words", F.greatest(x["offset"], F.lit(0)) + 1, x["item_size"])
+    pieces = own.select("text_key", F.explode(F.transform("lines", lambda x: F.struct(x["item"].alias("item"), x["offset"].alias("offset"), beside(x).alias("piece")))).alias("p"))
     known = items.withColumn("item", F.xxhash64("item_id", "item_words")).select("item", "item_id", "item_words", "span")
-    pairs = own.join(met, "text_key").join(known, "item")
-    # Where the item's first word would stand, for every place of a shared fingerprint; a short item may stand anywhere.
-    places = F.sequence(F.lit(0), F.size("doc_words"))
-    lined_up = F.flatten(F.transform("met", lambda m: F.transform(F.filter(places, lambda i: F.get("grams", i) == m["print"]), lambda i: i - m["at"])))
-    anywhere = F.filter(places, lambda i: F.get("doc_words", i) == F.get("item_words", F.lit(0)))
-    pairs = pairs.withColumn("offsets", F.array_distinct(F.when(F.size("item_words") < SPAN, anywhere).otherwise(lined_up)))
-    span, inner = F.col("span"), F.sequence(F.lit(0), F.size("item_words") - F.col("span"))
-    same = lambda at, k: (at + k >= 0) & (F.slice("doc_words", F.greatest(at + k, F.lit(0)) + 1, span) == F.slice("item_words", k + 1, span))
-    starts = F.flatten(F.transform("offsets", lambda at: F.transform(F.filter(inner, lambda k: same(at, k)), lambda k: at + k)))
+    pairs = pieces.select("text_key", "p.*").join(known, "item")
+    span, before = F.col("span"), F.least("offset", F.lit(0))
+    inner = F.sequence(F.lit(0), F.size("item_words") - span)
+    same = lambda k: (before + k >= 0) & (F.slice("piece", F.greatest(before + k, F.lit(0)) + 1, span) == F.slice("item_words", k + 1, span))
+    starts = F.transform(F.filter(inner, same), lambda k: F.col("offset") + k)
     spans = stored(pairs.select("text_key", "item_id", "span", F.explode(starts).alias("start")), "shared-spans")
 
     listed = spans.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
