@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,21 +18,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_root(spark, name)
-    df.write.parquet(path)
+    # One text can be megabytes long, so batches for Python are limited by size, not only by rows.
+    with _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def early_filters(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop rows by a Bloom filter of the join keys before it shuffles them, whatever the table's size.
-
-    Meant for joins that keep few of many wide rows; the session's own
-    setting returns afterwards.
-    """
-    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use ``value`` for ``key`` for a while; the session's own setting returns afterwards."""
     before = spark.conf.get(key)
-    spark.conf.set(key, "0")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def early_filters(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop rows by a Bloom filter of the join keys before it shuffles them, whatever the table's size.
+
+    Meant for joins that keep few of many wide rows.
+    """
+    return _setting(spark, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
