@@ -53,12 +53,6 @@ def event_date(c: Column | str = "date") -> Column:
     return F.try_to_date(F.substring(_col(c), 1, 10), DATE_FORMAT)
 
 
-def event_timestamp(c: Column | str = "date") -> Column:
-    """Zone-less timestamp (with milliseconds) of a valid time; null otherwise."""
-    c = _col(c)
-    return F.when(is_valid_event_time(c), F.to_timestamp_ntz(c, F.lit(EVENT_TIME_FORMAT)))
-
-
 def iso_weekday(date_col: Column) -> Column:
     """ISO weekday of a DATE as an int, Monday 1 to Sunday 7."""
     return F.weekday(date_col) + F.lit(1)

@@ -89,15 +89,3 @@ def point_in_ring_array(point: Column, ring: Column) -> Column:
         & F.forall(ring, lambda v: _finite(v["lon"]) & _finite(v["lat"]))
     )
     return F.coalesce(defined & (crossings % 2 == 1), F.lit(False))
-
-
-def ring_bounds(ring: Sequence[tuple[Column, Column]]) -> list[Column]:
-    """Bounding box of a vertex-column ring: min_lon, max_lon, min_lat, max_lat."""
-    lons = [lon for lon, _ in ring]
-    lats = [lat for _, lat in ring]
-    return [
-        F.least(*lons).alias("min_lon"),
-        F.greatest(*lons).alias("max_lon"),
-        F.least(*lats).alias("min_lat"),
-        F.greatest(*lats).alias("max_lat"),
-    ]

@@ -37,11 +37,6 @@ def slot_array_sql(cast: str | None = None) -> str:
     return "array(" + ", ".join(items) + ")"
 
 
-def slot_index(dayofweek: int, hour: int) -> int:
-    """Position of a slot in feature vectors: (weekday - 1) * 24 + hour."""
-    return (dayofweek - 1) * 24 + hour
-
-
 def week_hour_domain(spark: SparkSession) -> DataFrame:
     """The 168 slots as a table: allweekhour, dayofweek, hour."""
     n = F.col("id").cast("int")

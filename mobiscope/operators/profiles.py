@@ -114,16 +114,6 @@ def pair_event_count(events: DataFrame) -> DataFrame:
     )
 
 
-def pair_event_count_window(events: DataFrame) -> DataFrame:
-    """The same result as ``pair_event_count`` written as a window count.
-
-    Kept for comparison: a window partitions raw events by pair, so one busy
-    pair lands in one task.
-    """
-    w = Window.partitionBy(*PAIR)
-    return events.select("clientid", "antennaid", "date", "time", "weekhour", F.count(F.lit(1)).over(w).alias("pair_count"))
-
-
 def normalized_shares(counts: DataFrame) -> DataFrame:
     """Per (pair, slot) share of the pair's week; a pair's shares sum to 1."""
     totals = counts.groupBy(*PAIR).agg(F.sum("events").alias("total"))

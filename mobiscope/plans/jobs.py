@@ -212,7 +212,8 @@ def ingest_pending_feeds(spark: SparkSession, data_dir: str, root: str) -> DataF
             load_clients(wh, lines)
         else:
             load_events(wh, lines)
-        read = data.count()
+        # The events load has counted its lines while writing them.
+        read = wh.read("load_audit").first()["lines_read"] if name == "events" else data.count()
         wh.archive(listing)
         report.append((name, files, read))
     return spark.createDataFrame(report, FEED_REPORT_SCHEMA)
@@ -221,10 +222,9 @@ def ingest_pending_feeds(spark: SparkSession, data_dir: str, root: str) -> DataF
 def append_pending_events(spark: SparkSession, data_dir: str, root: str, include_archived: bool = False) -> DataFrame:
     """Append the valid lines of pending event files to the events history.
 
-    Lines are stored partitioned by their source file with dynamic partition
-    overwrite, so loading a file again (a repeated run after a failure)
-    replaces its own rows and never doubles them.  Loaded files are recorded
-    in the archive ledger and skipped by later runs.  ``include_archived``
+    Each run adds one part to the history, which counts once its files are
+    recorded in the archive ledger; so a run repeated after a failure never
+    doubles lines, and later runs skip recorded files.  ``include_archived``
     also takes files the manifest already shows archived (a first backfill).
     Returns the whole events table.
     """
@@ -236,13 +236,11 @@ def append_pending_events(spark: SparkSession, data_dir: str, root: str, include
     if not listing.isEmpty():
         lines = feeds.read_feed(spark, data_dir, feeds.EVENTS)
         chosen = lines.join(listing.select(F.col("file_name").alias("src_file")), "src_file", "left_semi")
-        events = ev.clean_events(chosen, keep=("src_file",))
-        wh.write(events, "events_history", mode="overwrite", partition_by=["src_file"], dynamic_partitions=True)
+        wh.append_run(ev.clean_events(chosen, keep=("src_file",)), "events_history")
         wh.archive(listing)
     if not wh.exists("events_history"):
         return spark.createDataFrame([], EVENTS_SCHEMA)
-    schema = T.StructType([*EVENTS_SCHEMA.fields, T.StructField("src_file", T.StringType())])
-    return spark.read.schema(schema).parquet(wh.path("events_history")).select(*ev.EVENT_COLUMNS)
+    return wh.read_runs("events_history", EVENTS_SCHEMA)
 
 
 def events_by_day(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -333,8 +331,8 @@ def merge_client_history(spark: SparkSession, data_dir: str, root: str, zone: st
     """Merge the lines of the files of ``zone`` not merged yet into the
     validity-dated attribute history.
 
-    Subscriber lines are kept (partitioned by source file, so a repeated
-    merge replaces them); the versions of the subscribers the new lines name
+    Subscriber lines are kept, one part a merge, and parts of failed merges
+    are never read; the versions of the subscribers the new lines name
     are rebuilt from their lines, which closes each one's previous current
     version at the first changed line, and the others are kept as they were.
     A subscriber has a few master-data lines, so the rebuild is small.
@@ -345,8 +343,8 @@ def merge_client_history(spark: SparkSession, data_dir: str, root: str, zone: st
     manifest, listing, lines = _merge_batch(wh, data_dir, feeds.CLIENTS, zone, ledger)
     if not listing.isEmpty():
         data = feeds.data_lines(lines, feeds.CLIENTS)
-        wh.write(data, "client_lines", mode="overwrite", partition_by=["src_file"], dynamic_partitions=True)
-        stored = wh.read("client_lines")
+        wh.append_run(data, "client_lines")
+        stored = wh.read_runs("client_lines", data.schema, ledger, with_own=True)
         touched = data.where(F.col("clientid").isNotNull()).select("clientid").distinct()
         rebuilt = dims.client_history(stored.join(touched, "clientid", "left_semi"), manifest)
         current = state.current()

@@ -9,6 +9,7 @@ back by path; scored profiles are stored as the predictions table
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +64,11 @@ def segment_centers(spark: SparkSession, data_dir: str, root: str, seed: int = s
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, root: str, seed: int = sg.DEFAULT_SEED) -> DataFrame:
-    """Train, save over any earlier model, load back; centres before and after."""
+    """Train, save over any earlier model, load in a new session; centres before and after."""
     wh = Warehouse(spark, root)
     model, _ = train(wh, stored_profiles(wh, data_dir), seed=seed)
     sg.save(model, wh.path("model"))
-    loaded = sg.load(wh.path("model"))
+    loaded = sg.load(wh.path("model"), spark.newSession())
     saved = sg.centers_table(spark, model, "saved")
     after = sg.centers_table(spark, loaded, "loaded")
     return saved.join(after, ["cluster", "weekhour"]).select("cluster", "weekhour", "saved", "loaded")
@@ -108,11 +109,15 @@ def train_segments_slot_count(spark: SparkSession, data_dir: str, root: str, see
 
 def segment_k_sweep(spark: SparkSession, data_dir: str, root: str, seed: int = sg.DEFAULT_SEED) -> DataFrame:
     """Fit k = 2..8 on the profiles; report each fit's total squared distance
-    (its training cost) and iterations, to choose k by the elbow."""
+    (its training cost) and iterations, to choose k by the elbow.
+
+    A k above the number of different profiles has no fit and no row.
+    """
     wh = Warehouse(spark, root)
     features = sg.with_features(stored_profiles(wh, data_dir)).select(sg.FEATURES)
+    different = features.select(F.xxhash64(vector_to_array(sg.FEATURES))).distinct().limit(max(K_SWEEP)).count()
     rows = []
-    for k in K_SWEEP:
+    for k in [k for k in K_SWEEP if k <= different]:
         model = sg.fit(features, k, seed)
         rows.append((k, float(model.summary.trainingCost), int(model.summary.numIter)))
     return spark.createDataFrame(rows, "k int, sse double, iterations int")

@@ -96,8 +96,10 @@ def save(model: KMeansModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> KMeansModel:
-    return KMeansModel.load(path)
+def load(path: str, spark: SparkSession | None = None) -> KMeansModel:
+    """The model saved at ``path``, read by ``spark`` (the active session unless given)."""
+    reader = KMeansModel.read()
+    return (reader if spark is None else reader.session(spark)).load(path)
 
 
 def predict(model: KMeansModel, features: DataFrame) -> DataFrame:

@@ -46,10 +46,6 @@ def write_table(
     writer.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when something is stored at ``path`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

@@ -56,6 +56,23 @@ class Warehouse:
         write_table(df, self.path(table), **options)
         return self.read(table)
 
+    # ------------------------------------------------------------- appends
+    def append_run(self, df: DataFrame, table: str) -> None:
+        """Add ``df`` to ``table`` as this run's part, in one folder however many files it loads."""
+        write_table(df, f"{self.path(table)}/run_id={self.run_id}")
+
+    def read_runs(self, table: str, schema: T.StructType, ledger: str = ARCHIVE_LEDGER, with_own: bool = False) -> DataFrame:
+        """The parts of ``table`` whose runs recorded their files in ``ledger``.
+
+        What a run wrote before it failed is never read, so a repeated run
+        doubles nothing.  ``with_own`` adds this run's part before it is recorded.
+        """
+        parts = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run_id", T.StringType())])).parquet(self.path(table))
+        runs = self.archived(ledger).select("run_id")
+        if with_own:
+            runs = runs.unionByName(self.spark.range(1).select(F.lit(self.run_id).alias("run_id")))
+        return parts.join(runs.distinct(), "run_id", "left_semi").drop("run_id")
+
     def run_path(self, name: str) -> str:
         """A folder private to this run, for listings and staging."""
         return self.path(f"_runs/{self.run_id}/{name}")

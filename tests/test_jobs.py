@@ -1,8 +1,9 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from mobiscope.plans import jobs
+from mobiscope.plans import jobs, segmentation
 from mobiscope.sources import feeds
 from mobiscope.sources.warehouse import Warehouse
 from tests.feeds_builder import MANIFEST_SCHEMA, feed_frame, write_folder
@@ -70,6 +71,41 @@ def test_append_pending_events_never_doubles(spark, scratch_dir):
     assert jobs.append_pending_events(spark, data, root).count() == 4
 
 
+def test_runs_that_fail_before_archiving_leave_no_lines(spark, scratch_dir, monkeypatch):
+    data, root = _folder(spark, f"{scratch_dir}/data"), f"{scratch_dir}/wh"
+
+    def fail(*_):
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "archive", fail)
+        for job in (jobs.append_pending_events, jobs.merge_client_history):
+            with pytest.raises(OSError):
+                job(spark, data, root)
+    assert jobs.append_pending_events(spark, data, root).count() == 2
+    assert jobs.append_pending_events(spark, data, root, include_archived=True).count() == 4
+    history = jobs.merge_client_history(spark, data, root).collect()
+    assert [(r.clientid, r.age, r.valid_to) for r in history] == [("C1", 41, None)]
+    assert jobs.merge_client_history(spark, data, root).count() == 1
+
+
+def test_segment_jobs(spark, scratch_dir):
+    """Two profiles that differ: each is its own cluster, at no distance from its centre."""
+    data, root = _folder(spark, f"{scratch_dir}/data"), f"{scratch_dir}/wh"
+    trained = segmentation.load_and_train(spark, data, root).collect()
+    assert [(r.members, round(r.sse, 9)) for r in trained] == [(1, 0), (1, 0)]
+    scored = {(r.clientid, r.antennaid): r.prediction for r in segmentation.load_and_predict(spark, data, root).collect()}
+    assert set(scored) == {("C1", "A1"), ("C2", "A2")} and set(scored.values()) == {0, 1}
+    sweep = segmentation.segment_k_sweep(spark, data, root).collect()
+    assert [(r.k, round(r.sse, 9)) for r in sweep] == [(2, 0)]
+    levels = segmentation.segment_demographics(spark, data, root).collect()
+    own = {scored["C1", "A1"]: "low", scored["C2", "A2"]: None}
+    assert {(r.prediction, r.socioeconomiclevel, r.profiles, r.clients) for r in levels} == {(p, level, 1, 1) for p, level in own.items()}
+    mix = segmentation.segment_city_mix(spark, data, root).collect()
+    assert [tuple(r) for r in mix] == [("Town", scored["C1", "A1"], 1, 1)]
+    assert segmentation.model_roundtrip(spark, data, root).where("saved = loaded").count() == 336
+
+
 def test_ingest_pending_feeds_and_events_by_day(spark, scratch_dir):
     data = _folder(spark, f"{scratch_dir}/data")
     root = f"{scratch_dir}/wh"
