@@ -57,7 +57,8 @@ def ingest(spark: SparkSession, path: str, root: str, digest=text_digest, files_
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     exactly = f"{path[:-1]}[{path[-1]}]"  # as a pattern, a path may also be a single file
-    arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(exactly)
+    # Else files dated a week before the newest one taken would be skipped.
+    arriving = session.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(exactly)
     entries = _rows(arriving, digest).groupBy("digest").agg(F.count("*").alias("n"), _best().alias("best"))
 
     def write(changed: DataFrame, batch: int) -> None:

@@ -2,8 +2,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,6 +55,18 @@ def test_exact_groups_keep_the_longest_text_and_split_shared_digests(spark, docs
         assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {i: (keep[p], plain.count(p), keep[p] == i) for i, p in enumerate(plain)}
 
 
+def test_files_dated_long_before_known_ones_join_their_groups(spark, scratch_dir):
+    folder, root, known = Path(f"{scratch_dir}/growing"), f"{scratch_dir}/state", set()
+    for start, age_days in ((0, 0), (2, 400)):
+        rows = spark.createDataFrame([(start, "seen twice"), (start + 1, f"only in {start}")], "doc_id long, text string")
+        rows.coalesce(1).write.mode("append").parquet(str(folder))
+        for file in set(folder.glob("*.parquet")) - known:
+            os.utime(file, (time.time() - age_days * 86400,) * 2)
+            known.add(file)
+        found = exact.exact_duplicates(spark, str(folder), root).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {0: (0, 2), 1: (1, 1), 2: (0, 2), 3: (3, 1)}
+
+
 def test_fingerprints_two_bits_apart_share_a_key():
     pick = np.random.default_rng(3)
     prints = pick.integers(-(1 << 63), 1 << 63, 300)
