@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mobiscope.llm.labels import held_out, training_rows
 from mobiscope.llm.store import stored
+from mobiscope.llm.text import text_key
 
 #: Documents scoring less are of low quality.
 THRESHOLD = 0.3
@@ -60,15 +61,16 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``stats`` of every row."""
+def with_statistics(docs: DataFrame, *texts: str) -> DataFrame:
+    """``doc_id``, the array ``stats`` and the string columns ``texts`` of every row."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stats = pa.array([statistics(t.as_py()) for t in batch.column(1)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), stats], ["doc_id", "stats"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), stats, *batch.columns[2:]], ["doc_id", "stats", *texts])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measured, "doc_id long, stats array<double>")
+    schema = ", ".join(["doc_id long, stats array<double>", *(f"{name} string" for name in texts)])
+    return docs.select(F.col("doc_id").cast("long"), "text", *texts).mapInArrow(measured, schema)
 
 
 @dataclass
@@ -143,23 +145,24 @@ def fit(rows: DataFrame, features: int = 384, width: float = 4.0, ridge: float =
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = 200_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: better) of every row of ``docs``.
+def quality_scores(docs: DataFrame, labels: DataFrame, *texts: str, fit_rows: int = 200_000) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1, higher: better) and the string columns ``texts`` of every row of ``docs``.
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) teaches the model, from at most
     about ``fit_rows`` documents of each label that are not held out.  Null and empty texts
     are scored like any other; columns besides ``doc_id`` and ``text`` play no
     part.
     """
-    stats = stored(with_statistics(docs), "statistics")
+    stats = stored(with_statistics(docs, *texts), "statistics")
     model = fit(training_rows(stats, labels, "quality", fit_rows))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(_matrix(batch.column(1))))], ["doc_id", "score"])
+                score = pa.array(model.score(_matrix(batch.column(1))))
+                yield pa.RecordBatch.from_arrays([batch.column(0), score, *batch.columns[2:]], ["doc_id", "score", *texts])
 
-    return stats.mapInArrow(scored, "doc_id long, score double")
+    return stats.mapInArrow(scored, ", ".join(["doc_id long, score double", *(f"{name} string" for name in texts)]))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +175,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose score is below ``THRESHOLD``.
 
-    Of rows that repeat an id with different texts all stay if one passes; rows
-    without an id stay.
+    The text alone decides, so repeated and missing ids are no obstacle.
     """
-    low = quality_scores(docs, labels).groupBy("doc_id").agg(F.max("score").alias("best")).where(F.col("best") < THRESHOLD)
-    rejected = stored(low.where("doc_id is not null").select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    low = quality_scores(keyed, labels, "text_key").where(F.col("score") < THRESHOLD)
+    rejected = stored(low.select("text_key").distinct(), "rejected")
+    return docs.join(rejected, text_key(docs["text"]) == rejected["text_key"], "left_anti")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mobiscope.llm.graph import components
 from mobiscope.llm.store import stored
+from mobiscope.llm.text import text_key
 
 #: Differing bits up to which fingerprints are linked; the keys guarantee no more.
 MAX_BITS = 2
@@ -51,15 +52,16 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
     return int.from_bytes(np.packbits(counts * 2 > total).tobytes(), "big")
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long, the 64 bits as they are) of every row."""
+def with_fingerprint(docs: DataFrame, shingle_words: int = 3, *texts: str) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long, the 64 bits as they are) and the string columns ``texts`` of every row."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]], ["doc_id", "fingerprint", *texts])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    schema = ", ".join(["doc_id long, fingerprint long", *(f"{name} string" for name in texts)])
+    return docs.select(F.col("doc_id").cast("long"), "text", *texts).mapInArrow(hashed, schema)
 
 
 def _golay() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,6 +124,13 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     return components(links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
 
 
+def _groups(prints: DataFrame, value: Column) -> DataFrame:
+    """Every ``fingerprint`` with the ``root`` of its component and the ``least`` ``value`` of its own rows."""
+    least = prints.groupBy("fingerprint").agg(F.min(value).alias("least"))
+    rooted = least.join(linked_fingerprints(prints).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return stored(rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least"), "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row of ``docs``.
 
@@ -132,10 +141,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     ``text`` are ignored.
     """
     prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    rooted = least.join(linked_fingerprints(prints).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    root = F.coalesce("root", "fingerprint")
-    groups = stored(rooted.select("fingerprint", root.alias("root"), "least"), "fingerprint-groups")
+    groups = _groups(prints, F.col("doc_id"))
     smallest = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     named = groups.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -155,9 +161,12 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate component: the one with the smallest id.
 
-    Rows without an id are kept, for nothing tells them apart from their copies;
-    of rows that repeat an id, one stays.
+    Rows without an id come last.  Of different texts with that id the one with
+    the smallest digest stays, and of rows alike in id and text any one.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return first.unionByName(docs.where("doc_id is null"))
+    row_key = F.concat_ws(":", text_key(F.col("text")), F.col("doc_id").cast("long"))
+    prints = stored(with_fingerprint(docs.select("doc_id", "text", row_key.alias("row_key")), 3, "row_key"), "fingerprints")
+    groups = _groups(prints, F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))
+    kept = stored(groups.groupBy("root").agg(F.min("least").alias("least")).select("least.row_key"), "kept-rows")
+    rows = docs.select(row_key.alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

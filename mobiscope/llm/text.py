@@ -19,6 +19,11 @@ def words(text: Column, gap: str = WORD_GAP) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
 
 
+def text_key(text: Column) -> Column:
+    """A digest that tells texts apart; null counts as empty."""
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def ascii_lower(word: Column) -> Column:
     """``word`` with A-Z in lower case and every other character unchanged."""
     plain = F.octet_length(word) == F.length(word)

@@ -94,6 +94,23 @@ def test_near_duplicate_components_equal_brute_force(docs, texts):
     assert simhash.one_of_each_group(docs).count() == len(set(root))
 
 
+def test_rows_are_told_apart_by_text_not_by_id(spark):
+    a, b, c, d = (made_up(80, s) for s in range(200, 204))
+    rows = [(1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (3, d), (3, d), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text or "") for r in simhash.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (3, d), (None, "")], key=str)
+
+    # Made-up shouting stands for texts of low quality.
+    bad = lambda seed: " !! ".join(made_up(60, seed).upper().split())
+    known = [(i, bad(i) if i % 3 == 0 else made_up(60, i), int(i % 3 > 0)) for i in range(600)]
+    new = [(None, bad(700)), (None, made_up(60, 701)), (900, bad(702)), (900, made_up(60, 703))]
+    docs = spark.createDataFrame([k[:2] for k in known] + new, "doc_id long, text string")
+    labels = spark.createDataFrame([(k[0], k[2]) for k in known], "doc_id long, quality int")
+    kept = {r.text for r in quality.accepted(docs, labels).where("doc_id is null or doc_id = 900").collect()}
+    assert kept == {new[1][1], new[3][1]}
+
+
 def test_contamination_equals_brute_force(spark, docs, texts):
     long_item = " ".join((texts[6] or "").split()[10:40])
     items = [(1, long_item.upper()), (2, "two"), (3, None), (4, "--"), (5, made_up(20, 77))]
