@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -59,12 +59,26 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``truncated_tokens`` what is left of them when longer documents are cut at
     the limit.  The windows run over distinct lengths, not documents.
     """
-    counts = stored(lengths.groupBy(F.col("tokens").alias("context_limit")).agg(F.count("*").alias("documents")), "length-counts")
+    return _report(stored(lengths.groupBy(F.col("tokens").alias("context_limit")).agg(F.count("*").alias("documents")), "length-counts"))
+
+
+def at_limits(histogram: DataFrame, limits: Iterable[int]) -> DataFrame:
+    """The rows of ``histogram`` (as ``length_histogram`` returns it) for any ``limits``, whether or not a document is that long.
+
+    Texts are not counted again.  Of an empty corpus the share that fits is null.
+    """
+    asked = histogram.sparkSession.createDataFrame([(limit, 0) for limit in sorted(set(limits))], "context_limit long, documents long")
+    counts = histogram.select("context_limit", "documents").union(asked).groupBy("context_limit").agg(F.sum("documents").alias("documents"))
+    return _report(counts).join(F.broadcast(asked.select("context_limit")), "context_limit", "left_semi")
+
+
+def _report(counts: DataFrame) -> DataFrame:
+    """The columns of ``length_histogram`` from the number of ``documents`` at each ``context_limit``."""
     longer = Window.orderBy(F.col("context_limit").desc())
     tokens = F.col("context_limit") * F.col("documents")
     report = counts.withColumns({"documents_at_least": F.sum("documents").over(longer), "longer_tokens": F.sum(tokens).over(longer)})
     whole = Window.partitionBy()
-    report = report.withColumns({"total_tokens": F.max("longer_tokens").over(whole), "all": F.max("documents_at_least").over(whole)})
+    report = report.withColumns({"total_tokens": F.max("longer_tokens").over(whole), "all": F.nullif(F.max("documents_at_least").over(whole), F.lit(0))})
     return report.select(
         "context_limit",
         "documents",

@@ -200,6 +200,16 @@ def test_length_report_answers_any_limit(spark):
         assert r.share_at_most == pytest.approx(sum(n <= limit for n in counts) / len(counts))
 
 
+def test_limits_that_no_document_has_are_answered(spark):
+    counts, limits = [0, 3, 3, 7, 10], [1, 3, 5, 9, 2048]
+    report = lengths.length_histogram(spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "doc_id long, tokens long"))
+    found = {r.context_limit: (r.documents, r.documents_at_least, r.share_at_most, r.truncated_tokens) for r in lengths.at_limits(report, limits).collect()}
+    assert sorted(found) == limits
+    for n, row in found.items():
+        assert row == pytest.approx((counts.count(n), sum(c >= n for c in counts), sum(c <= n for c in counts) / 5, sum(min(c, n) for c in counts)))
+    assert [r.share_at_most for r in lengths.at_limits(report.limit(0), [8]).collect()] == [None]
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     pick = random.Random(4)
     rows, marks = [], []
