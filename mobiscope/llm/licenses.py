@@ -3,7 +3,8 @@
 Every pair of neighbouring words is hashed and joined to the places where
 templates have it.  Hits of one statement lie on one diagonal (place in the
 text minus place in the template), so votes are counted by diagonal.  Phrases
-need every vote; longer notices may miss some, on neighbouring diagonals.
+need every vote; longer notices may miss some, on neighbouring diagonals, where
+a place of the template counts once however often the text repeats it.
 """
 
 from __future__ import annotations
@@ -65,12 +66,12 @@ def license_scan(docs: DataFrame) -> DataFrame:
     hits = hits.join(F.broadcast(templates), ["pair", "pair_text"], "left")
 
     by_text = ["row", "doc_id", "n_words", "template", "label", "phrase", "pairs"]
-    votes = hits.groupBy(*by_text, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.count("place").alias("votes"))
+    votes = hits.groupBy(*by_text, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.expr("bit_or(shiftleft(1L, place))").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -1000).over(order) > DRIFT)
     merged = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-    spans = merged.groupBy(*by_text, "span").agg(F.min("diagonal").cast("long").alias("start"), F.sum("votes").alias("votes"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    spans = merged.groupBy(*by_text, "span").agg(F.min("diagonal").cast("long").alias("start"), F.bit_count(F.bit_or("places")).alias("votes"))
+    share = F.col("votes") / F.col("pairs")
     base = F.col("phrase") & (F.col("votes") == F.col("pairs"))
     notice = ~F.col("phrase") & (share >= COVERAGE)
     sorted_labels = lambda where: F.concat_ws(",", F.array_sort(F.collect_set(F.when(where, F.col("label")))))

@@ -144,6 +144,12 @@ def test_license_phrases_and_notices(spark):
     assert sorted(r.labels for r in found if r.doc_id == 4) == ["bsd", "mit"]
 
 
+def test_a_repeated_word_pair_is_no_notice(spark):
+    rows = [(1, "the terms " * 8), (2, "subject to the the terms of the mozilla public license")]
+    found = licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in found} == {1: ("", 0.0), 2: ("mpl", 1.0)}
+
+
 def test_water_filling_and_repeats(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 300)], "source string, size long")
     target = {r.source: r.target for r in mixing.water_fill(mixing.weighted_sources(sizes)).collect()}
