@@ -71,14 +71,15 @@ def _cutoffs(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def epochs_taken(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``repeats``: how often the mix takes each row.
 
-    Rows without a source form a source of their own.  Rows without words and
-    empty sources change nothing.  A source's words end up within half a
-    document of its target, the same on every run.
+    ``docs`` has ``doc_id``, ``source`` and ``text_hash``.  Rows without a source
+    form a source of their own.  Rows without words and empty sources change
+    nothing.  A source's words end up within half a document of its target, the
+    same on every run; rows alike in id and text count as one document here.
     """
-    rows = stored(docs.select("source", "doc_id", size.cast("long").alias("size")), "sizes")
+    rows = stored(docs.select("source", "doc_id", "text_hash", size.cast("long").alias("size")), "sizes")
     targets = water_fill(weighted_sources(rows)).withColumn("epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     targets = stored(targets, "targets")
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 2) + F.when(F.col("size") > F.col("source_size") * LARGE_SHARE, 0).otherwise(1 << 62)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 2) + F.when(F.col("size") > F.col("source_size") * LARGE_SHARE, 0).otherwise(1 << 62)
     known = targets.select(F.col("source").alias("known_source"), "source_size")
     placed = rows.join(known, F.col("source").eqNullSafe(F.col("known_source"))).select("source", "size", place.alias("place"))
     cutoffs = _cutoffs(placed, targets).select(F.col("source").alias("cut_source"), "last")
@@ -92,7 +93,7 @@ def epochs_taken(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"), BLANK_GAP)).cast("long").alias("words")), "word-counts")
+    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"), BLANK_GAP)).cast("long").alias("words"), F.xxhash64("text").alias("text_hash")), "word-counts")
     mixed = epochs_taken(sized, F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
 
@@ -100,6 +101,6 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """``docs`` in the mix: each row as many times as the mix takes it, columns unchanged."""
     size = F.size(words(F.col("text"), BLANK_GAP))
-    rows = docs.select("doc_id", "source", size.alias("words"), F.struct("*").alias("row"))
+    rows = docs.select("doc_id", "source", size.alias("words"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     copies = F.when(F.col("repeats") > 0, F.sequence(F.lit(1), F.col("repeats").cast("int")))
     return epochs_taken(rows, F.col("words")).select("row", F.explode(copies)).select("row.*")

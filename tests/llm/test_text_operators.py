@@ -165,6 +165,13 @@ def test_water_filling_and_repeats(spark):
     assert words["s0"] == pytest.approx(goal, abs=9) and words["s1"] == pytest.approx(1.5 * total - goal, abs=9)
 
 
+def test_sources_without_ids_meet_their_targets(spark):
+    docs = spark.createDataFrame([(None, f"t{i} " * (i // 3 % 9 + 1), f"s{i % 3}") for i in range(2700)], "doc_id long, text string, source string")
+    found = mixing.mixed(docs).groupBy("source").agg(F.sum(F.size(F.split("text", " ")) - 1).alias("n")).collect()
+    # Each source has 4500 words; the first is full at twice that, and the others share the remaining 11250 two to one.
+    assert {r.source: r.n for r in found} == pytest.approx({"s0": 9000, "s1": 7500, "s2": 3750}, abs=9)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [made_up(5 + s % 60, s % 900) for s in range(1500)]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, shard string")
