@@ -24,7 +24,7 @@ from mobiscope.operators import dimensions as dims
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.sources import feeds
-from mobiscope.sources.tables import StateTable
+from mobiscope.sources.keyed import KeyedTable
 from mobiscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -295,12 +295,12 @@ def merge_antenna_positions(spark: SparkSession, data_dir: str, root: str, zone:
     cities table relocates every site.
     """
     wh = Warehouse(spark, root)
-    state = StateTable(spark, wh.path("antenna_positions"))
+    state = KeyedTable(spark, wh.path("antenna_positions"), ["antennaid"])
     ledger = "merged/antenna_positions"
     manifest, listing, lines = _merge_batch(wh, data_dir, feeds.ANTENNAS, zone, ledger)
     if not listing.isEmpty():
         updates = dims.latest_positions_candidates(lines, manifest)
-        state.commit(dims.merge_latest(state.current(), updates, "antennaid"))
+        state.merge(updates, lambda known, new: dims.merge_latest(known, new, "antennaid"))
         wh.archive(listing, ledger)
     current = state.current()
     if current is None:
@@ -314,12 +314,12 @@ def merge_client_attributes(spark: SparkSession, data_dir: str, root: str, zone:
     """Upsert each subscriber named by the files of ``zone`` not merged yet
     with its newest line; other subscribers keep their row."""
     wh = Warehouse(spark, root)
-    state = StateTable(spark, wh.path("client_attributes"))
+    state = KeyedTable(spark, wh.path("client_attributes"), ["clientid"])
     ledger = "merged/client_attributes"
     manifest, listing, lines = _merge_batch(wh, data_dir, feeds.CLIENTS, zone, ledger)
     if not listing.isEmpty():
         updates = dims.latest_client_candidates(lines, manifest)
-        state.commit(dims.merge_latest(state.current(), updates, "clientid"))
+        state.merge(updates, lambda known, new: dims.merge_latest(known, new, "clientid"))
         wh.archive(listing, ledger)
     current = state.current()
     if current is None:
@@ -338,7 +338,7 @@ def merge_client_history(spark: SparkSession, data_dir: str, root: str, zone: st
     A subscriber has a few master-data lines, so the rebuild is small.
     """
     wh = Warehouse(spark, root)
-    state = StateTable(spark, wh.path("client_history"))
+    state = KeyedTable(spark, wh.path("client_history"), ["clientid"])
     ledger = "merged/client_history"
     manifest, listing, lines = _merge_batch(wh, data_dir, feeds.CLIENTS, zone, ledger)
     if not listing.isEmpty():
@@ -347,9 +347,7 @@ def merge_client_history(spark: SparkSession, data_dir: str, root: str, zone: st
         stored = wh.read_runs("client_lines", data.schema, ledger, with_own=True)
         touched = data.where(F.col("clientid").isNotNull()).select("clientid").distinct()
         rebuilt = dims.client_history(stored.join(touched, "clientid", "left_semi"), manifest)
-        current = state.current()
-        kept = None if current is None else current.join(touched, "clientid", "left_anti")
-        state.commit(rebuilt if kept is None else kept.unionByName(rebuilt))
+        state.merge(rebuilt)
         wh.archive(listing, ledger)
     current = state.current()
     if current is None:

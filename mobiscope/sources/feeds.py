@@ -109,28 +109,37 @@ def landing_order_key(*extra: str) -> Column:
     return F.struct(F.col("landed_at"), F.col("src_file"), F.col("line_no"), *[F.col(c) for c in extra])
 
 
+# A quoted field, to be followed by a separator or the end of its line.  Any other quote is plain text.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=;|\r?\n|\z)'
+# One line of a text file with its line break; breaks inside a quoted field do not end it.
+TEXT_LINE = rf"(?:{QUOTED_FIELD}|[^;\n]*+)(?:;(?:{QUOTED_FIELD}|[^;\n]*+))*+(?:\n|\z)"
+# How the fields of one such line are read.
+FIELD_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+
+
 def parse_lines(files: DataFrame, feed: Feed) -> DataFrame:
     """Lines of whole landed text files, split into the feed's fields.
 
     ``files`` has one row per file: ``value`` (its whole text) and
     ``src_file``.  Each line becomes a row with ``line_no`` (1-based), and its
-    ``;``-separated fields in order; an empty field is null, a missing one is
+    ``;``-separated fields in order.  A field in quotes may hold separators,
+    line breaks and doubled quotes.  An empty field is null, a missing one is
     null and extra ones are ignored.  A file is one row only while it is read:
     landed files are bounded by the landing roll limits.
     """
-    lines = files.select("src_file", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    # A final line break ends the last line; it does not start an empty one.
-    lines = lines.where(~((F.col("line") == "") & (F.col("pos") == F.size(F.split(F.col("value"), "\n")) - 1)))
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    parts = F.split(text, ";", -1)
-    fields = [F.nullif(F.get(parts, i), F.lit("")).alias(f) for i, f in enumerate(feed.fields)]
-    return lines.select(*fields, F.col("src_file"), (F.col("pos") + 1).cast("int").alias("line_no"))
+    lines = files.select("src_file", F.posexplode(F.regexp_extract_all("value", F.lit(TEXT_LINE), 0)).alias("pos", "line"))
+    # Only the end of a file gives a line without any character; the last line break does not start a new line.
+    lines = lines.where(F.col("line") != "")
+    schema = ", ".join(f"{f} string" for f in feed.fields)
+    fields = F.from_csv(F.regexp_replace("line", r"\r?\n\z|\r\z", ""), F.lit(schema), FIELD_OPTIONS)
+    parsed = lines.select("src_file", (F.col("pos") + 1).cast("int").alias("line_no"), fields.alias("_fields"))
+    return parsed.select(*[F.nullif(F.col("_fields")[f], F.lit("")).alias(f) for f in feed.fields], "src_file", "line_no")
 
 
 def read_landed_text(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The feed table of a folder of landed ``;``-separated text files: every
     line, header lines included, with ``src_file`` and ``line_no``."""
-    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("src_file"))
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("src_file"))
     return parse_lines(files, feed)
 
 
@@ -140,6 +149,8 @@ def stream_landed_text(spark: SparkSession, path: str, feed: Feed, files_per_tri
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
+        # Else files dated a week before the newest one would be skipped.
+        .option("maxFileAge", "36500d")
         .load(path)
         .select("value", F.col("_metadata.file_name").alias("src_file"))
     )

@@ -1,10 +1,7 @@
-"""Parquet sinks, versioned state tables and the SQL catalog.
+"""Parquet sinks and the SQL catalog.
 
 * ``write_table`` replaces a table (overwrite) with Parquet row groups of a set
   size; the number of files follows the data unless the caller fixes it.
-* ``StateTable`` holds a table that a job both reads and rewrites (merges and
-  upserts).  Each commit appends a new version as a partition; readers take the
-  newest committed version, so a failed commit never leaves a half table.
 * ``register_tables`` exposes stored folders as catalog tables, idempotently.
 """
 
@@ -13,10 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROW_GROUP_BYTES = 16 * 1024 * 1024
-VERSION_COL = "_version"
 
 
 def write_table(
@@ -54,44 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-class StateTable:
-    """A table rewritten by merges: each commit adds a version partition.
-
-    ``current`` reads the newest version; versions are numbered 1, 2, ...
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _log_path(self) -> str:
-        return f"{self.path}/_commits"
-
-    def version(self) -> int:
-        """Newest committed version, 0 when none."""
-        if not path_exists(self.spark, self._log_path()):
-            return 0
-        row = self.spark.read.parquet(self._log_path()).agg(F.max("version")).first()
-        return int(row[0] or 0)
-
-    def exists(self) -> bool:
-        return self.version() > 0
-
-    def current(self) -> DataFrame | None:
-        v = self.version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/data/{VERSION_COL}={v}")
-
-    def commit(self, df: DataFrame, files: int | None = None) -> int:
-        """Write ``df`` as the next version, then record the commit."""
-        v = self.version() + 1
-        write_table(df, f"{self.path}/data/{VERSION_COL}={v}", files=files)
-        marker = self.spark.range(1).select(F.lit(v).alias("version"), F.current_timestamp().alias("committed_at"))
-        write_table(marker, self._log_path(), mode="append", files=1)
-        return v
-
-
 def quote_ident(name: str) -> str:
     """Back-quote a SQL identifier; slot columns like 2-01 need it."""
     return "`" + name.replace("`", "``") + "`"
