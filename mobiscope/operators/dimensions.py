@@ -165,9 +165,9 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: str) -> Dat
 def locate_positions(positions: DataFrame, cities: DataFrame) -> DataFrame:
     """Attach ``located_in``: the ascending distinct names of containing cities
     (empty when none)."""
-    inside = locate_points(positions.select("antennaid", "x", "y"), cities.select("cityname", *CITY_COLUMNS[2:12]))
-    names = inside.groupBy("antennaid").agg(F.array_sort(F.collect_set("cityname")).alias("located_in"))
-    return positions.join(names, "antennaid", "left").withColumn(
+    inside = locate_points(positions.select("x", "y").distinct(), cities.select("cityname", *CITY_COLUMNS[2:12]))
+    names = inside.groupBy("x", "y").agg(F.array_sort(F.collect_set("cityname")).alias("located_in"))
+    return positions.join(names, ["x", "y"], "left").select(*positions.columns, "located_in").withColumn(
         "located_in", F.coalesce(F.col("located_in"), F.array().cast("array<string>"))
     )
 

@@ -1,4 +1,4 @@
-"""Per-subscriber event sequences: moves between cell sites and stays.
+"""Per-subscriber event sequences: moves between cell sites, stays and their length by hour of the week.
 
 A subscriber's events (both ids present) are ordered by event time, ties by
 antennaid.  Ordering a subscriber's whole history in one window would put a
@@ -97,3 +97,24 @@ def stays(events: DataFrame, gap_minutes: int = DEFAULT_STAY_GAP_MINUTES, bucket
         F.max("ts").alias("end_time"),
         F.count(F.lit(1)).alias("events"),
     ).select("clientid", "antennaid", "start_time", "end_time", "events")
+
+
+_HOUR_MS = 3_600_000
+
+
+def dwell_minutes(stays: DataFrame) -> DataFrame:
+    """Minutes of presence per (antennaid, weekhour), every stay divided at each full clock hour.
+
+    Times count on the wall clock, from whole milliseconds since 1970 without
+    any time zone, so every hour has 60 minutes.
+    """
+    since = lambda ts: f"CAST(1000 * CAST(CAST({ts} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(18, 6)) AS BIGINT)"
+    timed = stays.select("antennaid", F.expr(since("start_time")).alias("start"), F.expr(since("end_time")).alias("end"))
+    hours = F.sequence(F.floor(F.col("start") / _HOUR_MS), F.floor(F.col("end") / _HOUR_MS))
+    parts = timed.where("end > start").withColumn("hour", F.explode(hours))
+    length = F.least("end", (F.col("hour") + 1) * _HOUR_MS) - F.greatest("start", F.col("hour") * _HOUR_MS)
+    # Hours are summed as numbers; 1970 began on a Thursday.
+    weekday, hour = F.pmod(F.floor(F.col("hour") / 24) + 3, F.lit(7)) + 1, F.pmod("hour", F.lit(24))
+    label = F.concat(weekday.cast("string"), F.lit("-"), F.lpad(hour.cast("string"), 2, "0"))
+    sums = parts.groupBy("antennaid", label.alias("weekhour")).agg(F.sum(length).alias("ms"))
+    return sums.where("ms > 0").select("antennaid", "weekhour", (F.col("ms") / 60_000).alias("minutes"))

@@ -221,8 +221,8 @@ def heavy_hitter_antennas_approx(spark: SparkSession, data_dir: str) -> DataFram
     """
     events = _fs(spark, data_dir).events.where(F.col("antennaid").isNotNull())
     counts = events.groupBy("antennaid").agg(F.count(F.lit(1)).alias("events_estimate"))
-    total = counts.agg(F.sum("events_estimate")).first()[0] or 0
-    return counts.where(F.col("events_estimate") >= F.lit(HEAVY_HITTER_SHARE * total))
+    total = counts.agg(F.sum("events_estimate")).scalar()
+    return counts.where(F.col("events_estimate") >= HEAVY_HITTER_SHARE * total)
 
 
 def client_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,6 +278,11 @@ def client_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.stays(_fs(spark, data_dir).timed)
 
 
+def antenna_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that subscribers stay at each cell site, by hour of the week."""
+    return seq.dwell_minutes(client_stays(spark, data_dir))
+
+
 def antenna_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.transition_counts(seq.transitions(_fs(spark, data_dir).timed))
 

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mobiscope.functions import eventtime as et
+from mobiscope.functions.pseudonym import Pseudonyms
 from mobiscope.operators import dimensions as dims
+from mobiscope.operators import enrichment, reach
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.sources import feeds
@@ -31,6 +33,7 @@ log = logging.getLogger(__name__)
 
 EVENTS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ev.EVENT_COLUMNS])
 REPORT_SCHEMA = "table_name string, rows_written bigint"
+TEXT_REPORT_SCHEMA = "feed string, files bigint, lines_read bigint, rows_written bigint"
 FEED_REPORT_SCHEMA = "feed string, files bigint, lines_read bigint"
 
 
@@ -152,6 +155,62 @@ def load_all(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def load_text_feeds(spark: SparkSession, text_dir: str, root: str) -> DataFrame:
+    """Load all four feeds from ``;``-separated text files under ``text_dir``,
+    in a folder per feed (``cities``, ``antennas``, ``clients``, ``events``).
+
+    The tables are those of ``load_all``.  Returns one row per feed with data:
+    its files, its lines without header lines, and the rows of its table.
+    """
+    written = {r.table_name: r.rows_written for r in load_all(spark, text_dir, root).collect()}
+    report = []
+    for name in [n for n in feeds.LOAD_ORDER if n in written]:
+        folder, feed = f"{text_dir.rstrip('/')}/{name}", feeds.FEEDS[name]
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path").count()
+        # The events load has counted its lines while writing them.
+        audited = name == feeds.EVENTS.name
+        lines = Warehouse(spark, root).read("load_audit").first().lines_read if audited else feeds.data_lines(feeds.read_landed_text(spark, folder, feed), feed).count()
+        report.append((name, files, lines, written[name]))
+    return spark.createDataFrame(report, TEXT_REPORT_SCHEMA)
+
+
+# ------------------------------------------------------------------ exports
+
+
+def enriched_events(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write the wide events table: every valid event with the subscriber
+    attributes and the site position in force at its time, and return it."""
+    wh = Warehouse(spark, root)
+    manifest = feeds.read_manifest(spark, data_dir)
+    clients = dims.latest_client_candidates(feeds.read_feed(spark, data_dir, feeds.CLIENTS), manifest)
+    positions = dims.latest_positions_candidates(feeds.read_feed(spark, data_dir, feeds.ANTENNAS), manifest)
+    sites = dims.locate_positions(enrichment.spells(positions.drop("intensity"), "antennaid"), _cities(wh, data_dir))
+    events = ev.timed_events(feeds.read_feed(spark, data_dir, feeds.EVENTS), "src_file", "line_no")
+    events = events.select("src_file", "line_no", "clientid", "antennaid", F.col("ts").alias("event_time"))
+    known = enrichment.with_line_in_force(events, enrichment.spells(clients, "clientid"), "clientid", "event_time")
+    return wh.write(enrichment.with_line_in_force(known, sites, "antennaid", "event_time"), "enriched_events")
+
+
+def pseudonymous_export(spark: SparkSession, data_dir: str, root: str, secret: bytes) -> DataFrame:
+    """Write subscribers and events for third parties, with a pseudonym in
+    place of every subscriber id, and return the events.
+
+    The same secret gives the same pseudonyms in both tables and in every run.
+    """
+    wh, names = Warehouse(spark, root), Pseudonyms(spark, secret)
+    client_key = names.of(F.col("clientid")).alias("client_key")
+    clients = dims.clean_clients(feeds.read_feed(spark, data_dir, feeds.CLIENTS))
+    wh.write(clients.select(client_key, *dims.CLIENT_ATTRIBUTES), "export/clients")
+    events = ev.clean_events(feeds.read_feed(spark, data_dir, feeds.EVENTS))
+    return wh.write(events.select(client_key, "date", "time", "antennaid", "weekhour"), "export/events")
+
+
+def site_reach_plan(spark: SparkSession, data_dir: str, root: str, sites: int = 20) -> DataFrame:
+    """The ``sites`` cell sites that together reach the most subscribers, in order of choice."""
+    events = ev.clean_events(feeds.read_feed(spark, data_dir, feeds.EVENTS))
+    return reach.reach_plan(Warehouse(spark, root), events, sites)
+
+
 # ------------------------------------------------------------------ inbox
 
 

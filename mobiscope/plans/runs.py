@@ -8,6 +8,8 @@ take an explicit root when called from the job modules directly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mobiscope.plans import jobs, publish, segmentation
@@ -137,3 +139,20 @@ def client_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive_then_inbox(jobs.merge_client_history, spark, data_dir, "client_history")
+
+
+def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.enriched_events(spark, data_dir, _root(spark, "enriched_events"))
+
+
+def site_reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.site_reach_plan(spark, data_dir, _root(spark, "site_reach_plan"))
+
+
+def segment_transition_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segmentation.segment_transition_rate(spark, data_dir, _root(spark, "segment_transition_rate"))
+
+
+def pseudonymous_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An export under the secret in the environment variable ``EXPORT_SECRET``."""
+    return jobs.pseudonymous_export(spark, data_dir, _root(spark, "pseudonymous_export"), os.environ["EXPORT_SECRET"].encode())

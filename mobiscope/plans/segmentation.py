@@ -10,7 +10,7 @@ back by path; scored profiles are stored as the predictions table
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiscope import segments as sg
@@ -22,6 +22,7 @@ from mobiscope.sources import feeds
 from mobiscope.sources.warehouse import Warehouse
 
 K_SWEEP = range(2, 9)
+TRANSITION_SCHEMA = "segment_before int, segment_after int, clients bigint, share double"
 
 
 def stored_profiles(wh: Warehouse, data_dir: str, weight: str = pr.PAIR_TOTAL) -> DataFrame:
@@ -171,3 +172,26 @@ def antenna_segments(spark: SparkSession, data_dir: str, root: str, k: int = sg.
     return sg.predict(model, features).select("antennaid", "prediction")
 
 
+def segment_transition_rate(spark: SparkSession, data_dir: str, root: str, seed: int = sg.DEFAULT_SEED) -> DataFrame:
+    """Subscribers by their segment in two runs: one fitted to the archived
+    event files, the next to the pending ones.
+
+    A subscriber's segment is that of the profile at its home site; those with
+    a profile in only one run are left out.  Clusters of separate fits are
+    matched by size of centre: segment 0 has the one with the smaller sum.
+    """
+    wh = Warehouse(spark, root)
+    files = feeds.read_manifest(spark, data_dir).select(F.col("file_name").alias("src_file"), "zone")
+    homes = analytics.client_home_antenna(spark, data_dir).select("clientid", F.col("home_antenna").alias("antennaid"))
+    both = homes
+    for zone, segment in ((feeds.ZONE_ARCHIVE, "segment_before"), (feeds.ZONE_INBOX, "segment_after")):
+        lines = feeds.read_feed(spark, data_dir, feeds.EVENTS).join(files.where(F.col("zone") == zone), "src_file", "left_semi")
+        profiles = wh.write(pr.week_hour_profile(ev.clean_events(lines)), f"profiles_{zone}")
+        if profiles.isEmpty():
+            return spark.createDataFrame([], TRANSITION_SCHEMA)
+        model, scored = train(wh, profiles, seed=seed, model_name=f"model_{zone}")
+        order = sorted(range(len(model.clusterCenters())), key=lambda i: float(model.clusterCenters()[i].sum()))
+        ranked = F.array_position(F.array(*map(F.lit, order)), F.col("prediction")) - 1
+        both = both.join(scored.select(*pr.PAIR, ranked.cast("int").alias(segment)), pr.PAIR)
+    counts = both.groupBy("segment_before", "segment_after").agg(F.count("*").alias("clients"))
+    return counts.withColumn("share", F.col("clients") / F.sum("clients").over(Window.partitionBy()))
