@@ -19,8 +19,8 @@ WEIGHTS = (5, 2, 1)
 #: Words of the mix per word of the corpus.
 TOTAL_EPOCHS = 1.5
 MOST_EPOCHS = 2.0
-#: Documents with more than this share of their source's words come first in the seeded order.
-LARGE_SHARE = 0.05
+#: Documents with over one part in so many of their source's words are weighed one by one.
+SLICES = 100
 _BINS_SHIFT = 48
 
 
@@ -48,22 +48,63 @@ def water_fill(sources: DataFrame, total_epochs: float = TOTAL_EPOCHS, most_epoc
     return filled.withColumn("target", F.when(F.col("full"), cap).otherwise(F.least(cap, F.col("weight") * level))).drop("total", "full")
 
 
-def _cutoffs(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """``source`` and ``last``: documents up to this place in the seeded order take one more epoch.
+def _large_taken(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source: ``places`` of its large documents that take one more epoch, and the ``words`` left for the others.
 
-    Sizes are summed by slices of the order first; only the slice in which a
-    source reaches its target is looked at row by row.
+    Large are those with over ``1 / SLICES`` of their source's words; there are
+    fewer than ``SLICES``, so they fit one row.  In the seeded order such a
+    document is taken if it still fits, and passed over if not.  Where too few
+    words stand in smaller ones, the document passed over that comes closest to
+    the rest is taken too.
     """
-    extra = targets.select("source", (F.col("target") - F.floor(F.col("epochs")) * F.col("source_size")).alias("extra"))
+    large = rows.where(F.col("size") * SLICES > F.col("source_size")).groupBy("source", "place").agg(F.sum("size").alias("size"))
+    lists = targets.join(large.groupBy(F.col("source").alias("of_source")).agg(F.array_sort(F.collect_list(F.struct("place", "size"))).alias("large")), F.col("source").eqNullSafe(F.col("of_source")), "left")
+    lists = lists.select(F.col("source").alias("of_source"), "extra", F.coalesce("large", F.array().cast("array<struct<place:bigint,size:bigint>>")).alias("large"))
+    lists = stored(lists, "large-documents")
+    small = rows.where(F.col("size") * SLICES <= F.col("source_size")).join(lists, F.col("source").eqNullSafe(F.col("of_source")))
+    before = F.size(F.filter("large", lambda x: x["place"] < F.col("place")))
+    sums = small.groupBy("source", before.alias("after")).agg(F.sum("size").alias("size")).groupBy("source").agg(F.collect_list(F.struct("after", "size")).alias("small"))
+    both = lists.join(sums, F.col("of_source").eqNullSafe(F.col("source")), "left")
+    total = lambda items, keep=lambda x: F.lit(True): F.aggregate(F.filter(items, keep), F.lit(0).cast("long"), lambda a, x: a + x["size"])
+    small_words = F.coalesce(total(F.col("small")), F.lit(0))
+    # Each step adds a document's place and words to those taken if all before it leave room for it.
+    nothing = F.struct(F.array().cast("array<bigint>").alias("places"), F.lit(0).cast("long").alias("words"))
+
+    def fitted(taken: Column, doc: Column) -> Column:
+        earlier = F.aggregate(
+            F.coalesce("small", F.array().cast("array<struct<after:int,size:bigint>>")),
+            F.lit(0).cast("long"),
+            lambda a, x: a + F.when(x["after"] <= F.size(F.filter("large", lambda y: y["place"] < doc["place"])), x["size"]).otherwise(0),
+        )
+        more = F.struct(F.concat(taken["places"], F.array(doc["place"])).alias("places"), (taken["words"] + doc["size"]).alias("words"))
+        return F.when(taken["words"] + earlier + doc["size"] <= F.col("extra"), more).otherwise(taken)
+
+    both = both.select("of_source", "extra", "large", small_words.alias("small_words"), F.aggregate("large", nothing, fitted).alias("taken"))
+    gap = F.col("extra") - F.col("taken.words") - F.col("small_words")
+    passed = F.filter("large", lambda x: ~F.array_contains("taken.places", x["place"]))
+    closest = F.array_min(F.transform(passed, lambda x: F.struct(F.abs(gap - x["size"]).alias("miss"), x["place"].alias("place"))))
+    last = F.when((gap > 0) & (closest["miss"] < gap), F.array(closest["place"])).otherwise(F.array().cast("array<bigint>"))
+    words = F.when(gap >= 0, F.lit(None)).otherwise(F.col("extra") - F.col("taken.words"))
+    return both.select("of_source", F.concat("taken.places", last).alias("places"), words.alias("words"))
+
+
+def _cutoffs(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """``source`` and ``last``: small documents up to this place in the seeded order take one more epoch.
+
+    ``words`` says how many words they may have together, null for all.  Sizes are
+    summed by slices of the order first; only the slice in which a source
+    reaches its words is looked at row by row.
+    """
+    rows = rows.where(F.col("size") * SLICES <= F.col("source_size"))
     slices = rows.groupBy("source", F.shiftright("place", _BINS_SHIFT).alias("slice")).agg(F.sum("size").alias("size"))
     slices = slices.withColumn("upto", F.sum("size").over(Window.partitionBy("source").orderBy("slice")))
-    extra = extra.withColumnRenamed("source", "for_source")
-    same = F.col("source").eqNullSafe(F.col("for_source"))
-    crossing = slices.join(extra, same).where("upto - size < extra and upto >= extra").select("for_source", "slice", (F.col("extra") - F.col("upto") + F.col("size")).alias("extra"))
+    same = F.col("source").eqNullSafe(F.col("of_source"))
+    limits = words.where(F.col("words").isNotNull()).select("of_source", "words")
+    crossing = slices.join(limits, same).where("upto - size < words and upto >= words").select("of_source", "slice", (F.col("words") - F.col("upto") + F.col("size")).alias("words"))
     inside = rows.join(crossing, same & (F.shiftright("place", _BINS_SHIFT) == F.col("slice")))
-    inside = inside.groupBy("source", "slice", "place").agg(F.sum("size").alias("size"), F.first("extra").alias("extra"))
+    inside = inside.groupBy("source", "slice", "place").agg(F.sum("size").alias("size"), F.first("words").alias("words"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("place"))
-    fits = inside.withColumn("fits", upto - F.col("size") / 2 <= F.col("extra"))
+    fits = inside.withColumn("fits", upto - F.col("size") / 2 <= F.col("words"))
     floor = F.shiftleft(F.first("slice"), _BINS_SHIFT) - 1
     return fits.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("place"))), floor).alias("last"))
 
@@ -73,21 +114,26 @@ def epochs_taken(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``source`` and ``text_hash``.  Rows without a source
     form a source of their own.  Rows without words and empty sources change
-    nothing.  A source's words end up within half a document of its target, the
-    same on every run; rows alike in id and text count as one document here.
+    nothing.  All documents of a source stand in one seeded order, the same on
+    every run, and take one more epoch while they fit its target.  A source of
+    many documents ends up within half a small one of its target; one of a few
+    large documents comes as near as these allow.  Rows alike in id and text
+    count as one document here.
     """
     rows = stored(docs.select("source", "doc_id", "text_hash", size.cast("long").alias("size")), "sizes")
     targets = water_fill(weighted_sources(rows)).withColumn("epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    targets = stored(targets, "targets")
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 2) + F.when(F.col("size") > F.col("source_size") * LARGE_SHARE, 0).otherwise(1 << 62)
+    targets = stored(targets.withColumn("extra", F.col("target") - F.floor("epochs") * F.col("source_size")), "targets")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 2)
     known = targets.select(F.col("source").alias("known_source"), "source_size")
-    placed = rows.join(known, F.col("source").eqNullSafe(F.col("known_source"))).select("source", "size", place.alias("place"))
-    cutoffs = _cutoffs(placed, targets).select(F.col("source").alias("cut_source"), "last")
-    plan = targets.join(cutoffs, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    plan = stored(plan.select(F.col("source").alias("plan_source"), "source_size", "target", F.floor("epochs").alias("whole"), "last"), "mix")
+    placed = rows.join(known, F.col("source").eqNullSafe(F.col("known_source"))).select("source", "size", "source_size", place.alias("place"))
+    large = stored(_large_taken(placed, targets), "large-taken")
+    cutoffs = _cutoffs(placed, large).select(F.col("source").alias("cut_source"), "last")
+    plan = targets.join(large, F.col("source").eqNullSafe(F.col("of_source"))).join(cutoffs, F.col("source").eqNullSafe(F.col("cut_source")), "left")
+    last = F.when(F.col("words").isNull(), F.lit((1 << 63) - 1)).otherwise(F.coalesce("last", F.lit(-1)))
+    plan = stored(plan.select(F.col("source").alias("plan_source"), "source_size", "target", F.floor("epochs").alias("whole"), "places", last.alias("last")), "mix")
     planned = docs.withColumn("size", size.cast("long")).join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-    more = F.coalesce((place <= F.col("last")).cast("long"), F.lit(0))
-    return planned.withColumn("repeats", F.col("whole") + more).drop("plan_source", "whole", "last")
+    more = F.when(F.col("size") * SLICES > F.col("source_size"), F.array_contains("places", place)).otherwise(place <= F.col("last"))
+    return planned.withColumn("repeats", F.col("whole") + more.cast("long")).drop("plan_source", "whole", "last", "places")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from mobiscope.llm.labels import held_out, training_rows
 from mobiscope.llm.store import stored
-from mobiscope.llm.text import text_key
 
 #: Documents scoring less are of low quality.
 THRESHOLD = 0.3
 _SYMBOLS = (b"!", b"|", b"*%$#&@~^=+<>{}[]\\_", b".,;:?'\"()-", b"0123456789", b"\n")
 _FIT_ROWS = 20_000
 _BINS = 2_000
+#: Labelled documents of each value from which a model is fitted at most, about.
+FIT_LABELS = 200_000
 
 
 def statistics(text: str | None) -> list[float]:
@@ -61,16 +62,16 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame, *texts: str) -> DataFrame:
-    """``doc_id``, the array ``stats`` and the string columns ``texts`` of every row."""
+def with_statistics(docs: DataFrame, *kept: str) -> DataFrame:
+    """``doc_id``, the array ``stats`` and the columns ``kept`` of every row."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stats = pa.array([statistics(t.as_py()) for t in batch.column(1)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), stats, *batch.columns[2:]], ["doc_id", "stats", *texts])
+            yield pa.RecordBatch.from_arrays([batch.column(0), stats, *batch.columns[2:]], ["doc_id", "stats", *kept])
 
-    schema = ", ".join(["doc_id long, stats array<double>", *(f"{name} string" for name in texts)])
-    return docs.select(F.col("doc_id").cast("long"), "text", *texts).mapInArrow(measured, schema)
+    schema = ", ".join(["doc_id long, stats array<double>", *(f"{name} {docs.schema[name].dataType.simpleString()}" for name in kept)])
+    return docs.select(F.col("doc_id").cast("long"), "text", *kept).mapInArrow(measured, schema)
 
 
 @dataclass
@@ -145,24 +146,24 @@ def fit(rows: DataFrame, features: int = 384, width: float = 4.0, ridge: float =
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, *texts: str, fit_rows: int = 200_000) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1, higher: better) and the string columns ``texts`` of every row of ``docs``.
+def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_LABELS) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1, higher: better) of every row of ``docs``.
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) teaches the model, from at most
     about ``fit_rows`` documents of each label that are not held out.  Null and empty texts
     are scored like any other; columns besides ``doc_id`` and ``text`` play no
     part.
     """
-    stats = stored(with_statistics(docs, *texts), "statistics")
+    stats = stored(with_statistics(docs), "statistics")
     model = fit(training_rows(stats, labels, "quality", fit_rows))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 score = pa.array(model.score(_matrix(batch.column(1))))
-                yield pa.RecordBatch.from_arrays([batch.column(0), score, *batch.columns[2:]], ["doc_id", "score", *texts])
+                yield pa.RecordBatch.from_arrays([batch.column(0), score], ["doc_id", "score"])
 
-    return stats.mapInArrow(scored, ", ".join(["doc_id long, score double", *(f"{name} string" for name in texts)]))
+    return stats.mapInArrow(scored, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +173,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
-def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def accepted(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_LABELS) -> DataFrame:
     """``docs`` without the rows whose score is below ``THRESHOLD``.
 
-    The text alone decides, so repeated and missing ids are no obstacle.
+    The model is fitted first, then whole rows are scored and filtered where
+    they are read: nothing but labels and statistics moves between tasks.  The
+    text alone decides, so repeated and missing ids are no obstacle.
     """
-    keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    low = quality_scores(keyed, labels, "text_key").where(F.col("score") < THRESHOLD)
-    rejected = stored(low.select("text_key").distinct(), "rejected")
-    return docs.join(rejected, text_key(docs["text"]) == rejected["text_key"], "left_anti")
+    known = training_rows(docs.select(F.col("doc_id").cast("long"), "text"), labels, "quality", fit_rows, sent=True)
+    model, text = fit(with_statistics(known, "y", "weight")), docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                stats = np.array([statistics(t.as_py()) for t in batch.column(text)])
+                yield batch.filter(pa.array(model.score(stats) >= THRESHOLD))
+
+    return docs.mapInArrow(kept, docs.schema)

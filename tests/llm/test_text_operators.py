@@ -165,6 +165,25 @@ def test_water_filling_and_repeats(spark):
     assert words["s0"] == pytest.approx(goal, abs=9) and words["s1"] == pytest.approx(1.5 * total - goal, abs=9)
 
 
+def test_large_documents_are_sampled_like_others(spark):
+    # One document has a tenth of its source's words; the source takes half an epoch more than one.
+    sizes = [100] + [9] * 100
+    docs = spark.createDataFrame([(i, "a", i, n) for i, n in enumerate(sizes)], "doc_id long, source string, text_hash long, n long")
+    taken, seeds = 0, range(8)
+    for seed in seeds:
+        rows = {r.doc_id: r.repeats for r in mixing.epochs_taken(docs, F.col("n"), seed).collect()}
+        taken += rows[0] - 1
+        assert abs(sum(sizes[i] * n for i, n in rows.items()) - 1500) <= 5 and set(rows.values()) == {1, 2}
+    assert 0 < taken < len(seeds)
+
+
+def test_a_few_large_documents_come_as_near_as_they_can(spark):
+    docs = spark.createDataFrame([(i, "a", i, 20) for i in range(5)] + [(9, None, 9, 0)], "doc_id long, source string, text_hash long, n long")
+    rows = mixing.epochs_taken(docs, F.col("n")).collect()
+    # The target is 150 words: seven or eight documents of twenty.
+    assert sum(r.size * r.repeats for r in rows) in (140, 160) and {r.target for r in rows if r.source} == {150.0}
+
+
 def test_sources_without_ids_meet_their_targets(spark):
     docs = spark.createDataFrame([(None, f"t{i} " * (i // 3 % 9 + 1), f"s{i % 3}") for i in range(2700)], "doc_id long, text string, source string")
     found = mixing.mixed(docs).groupBy("source").agg(F.sum(F.size(F.split("text", " ")) - 1).alias("n")).collect()
@@ -184,6 +203,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.sharded(one, 2500).groupBy("shard").count().agg(F.min("count"), F.max("count"), F.count("*")).first()[2] == 4
 
 
+def test_large_groups_of_equal_texts_stay_in_one_shard(spark):
+    groups = {"half a shard": 0.5, "most of one": 0.9, "a tenth": 0.1, "more than two": 2.3}
+    rows, target = [], 20_000
+    for text, share in groups.items():
+        rows += [text.ljust(99)] * round(share * target / 100)
+    rows += [made_up(20, s)[:99].ljust(99) for s in range(8 * 200 - len(rows))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    found = sharding.sharded(docs, target).groupBy("text", "shard").count().collect()
+    shards = [sum(r["count"] for r in found if r.shard == s) for s in range(8)]
+    assert sum(shards) == len(rows) and max(shards) <= 206 and min(shards) >= 194
+    assert {t: len([r for r in found if r.text.strip() == t]) for t in list(groups)[:3]} == dict.fromkeys(list(groups)[:3], 1)
+
+
 def test_repeated_passages_cover_shared_words(docs, texts):
     found = passages.repeated_passages(docs).collect()
     ids = {i for i, t in enumerate(texts) if (t or "").split()}
