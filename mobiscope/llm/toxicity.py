@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiscope.llm.labels import held_out, training_rows
@@ -26,6 +26,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 #: Documents scoring at least this are toxic where no language is considered.
 THRESHOLD = 0.5
+#: Toxic labels that a language needs for a threshold of its own.
+LEAST_TOXIC = 10
 _GAPS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _BATCH = 64
 
@@ -156,20 +158,32 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = 6_000) -
     return texts.mapInArrow(scored, "doc_id long, score double")
 
 
+def for_thresholds(doc_id: Column) -> Column:
+    """Whether a document's label sets thresholds; the network never learns from these, one in ten."""
+    return F.pmod(F.xxhash64(doc_id.cast("long"), F.lit("threshold")), F.lit(10)) == 0
+
+
 def language_thresholds(scores: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``lang`` and ``threshold``: the score from which calling documents toxic gives the best F1 on labels not held out."""
+    """``lang`` and ``threshold``: the score from which calling documents toxic gives the best F1 on labels not held out.
+
+    Of equal ones the threshold nearest to ``THRESHOLD`` counts, and a language
+    with fewer than ``LEAST_TOXIC`` toxic labels has ``THRESHOLD`` itself.
+    """
     known = training_rows(scores.join(docs.select("doc_id", "lang"), "doc_id"), labels, "toxic", 1 << 40)
-    bins = known.groupBy("lang", F.round("score", 2).alias("threshold")).agg(F.sum("y").alias("toxic"), F.count("*").alias("n"))
-    down = Window.partitionBy("lang").orderBy(F.col("threshold").desc())
-    f1 = 2 * F.sum("toxic").over(down) / (F.sum("n").over(down) + F.sum("toxic").over(Window.partitionBy("lang")))
-    return bins.withColumn("f1", f1).groupBy("lang").agg(F.max_by("threshold", "f1").alias("threshold"))
+    bins = known.groupBy("lang", (F.floor(F.col("score") * 100) / 100).alias("threshold")).agg(F.sum("y").alias("toxic"), F.count("*").alias("n"))
+    down, everything = Window.partitionBy("lang").orderBy(F.col("threshold").desc()), Window.partitionBy("lang")
+    f1 = 2 * F.sum("toxic").over(down) / (F.sum("n").over(down) + F.sum("toxic").over(everything))
+    best = F.max_by("threshold", F.struct("f1", -F.abs(F.col("threshold") - THRESHOLD), "threshold"))
+    found = bins.withColumn("f1", f1).groupBy("lang").agg(best.alias("best"), F.sum("toxic").alias("toxic"))
+    return found.select("lang", F.when(F.col("toxic") >= LEAST_TOXIC, F.col("best")).otherwise(THRESHOLD).alias("threshold"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: score, verdicts at one threshold and at its language's, and whether its label was held out."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
-    scores = stored(toxicity_scores(docs, labels), "toxicity")
-    thresholds = stored(language_thresholds(scores, docs, labels), "thresholds").withColumnRenamed("lang", "of_lang")
+    apart = F.coalesce(for_thresholds(F.col("doc_id")), F.lit(False))
+    scores = stored(toxicity_scores(docs, labels.where(~apart)), "toxicity")
+    thresholds = stored(language_thresholds(scores, docs, labels.where(apart)), "thresholds").withColumnRenamed("lang", "of_lang")
     langs = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
     rows = scores.join(langs, scores["doc_id"].eqNullSafe(langs["doc_id"])).drop(langs["doc_id"]).join(thresholds, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     return rows.select(

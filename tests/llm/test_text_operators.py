@@ -150,6 +150,26 @@ def test_a_repeated_word_pair_is_no_notice(spark):
     assert {r.doc_id: (r.labels, r.score) for r in found} == {1: ("", 0.0), 2: ("mpl", 1.0)}
 
 
+def test_notices_are_verified_in_order_and_close_together(spark):
+    notice = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"
+    tokens = notice.split()
+    pairs = " filler ".join(f"{a} {b} {c}" for a, b, c in zip(tokens, tokens[1:], tokens[2:]))
+    changed = notice.replace("source", "any").replace("following", "usual")
+    backwards = " ".join(" ".join(tokens[i : i + 3]) for i in range(len(tokens) - 3, -1, -3))
+    rows = [(1, notice.upper()), (2, pairs), (3, changed), (4, backwards), (5, f"{made_up(50, 3)} {notice} {notice} {made_up(50, 4)}"), (6, " ".join(tokens[:9]))]
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i][0] for i in range(1, 7)] == ["bsd", "", "bsd", "", "bsd", ""]
+    assert found[1][1] == found[5][1] == 1 and 0.8 <= found[3][1] < 1
+
+
+def test_language_thresholds(spark):
+    langs = {"many": 30, "few": 3, "none": 0}
+    rows = [(i + 1000 * n, lang, int(i < toxic), (0.3 if lang == "many" else 0.9) if i < toxic else 0.1) for n, (lang, toxic) in enumerate(langs.items()) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, toxic int, score double").where(~labels.held_out(F.col("doc_id")))
+    found = toxicity.language_thresholds(table.select("doc_id", "score"), table.select("doc_id", "lang"), table.select("doc_id", "toxic")).collect()
+    assert {r.lang: r.threshold for r in found} == {"many": 0.3, "few": 0.5, "none": 0.5}
+
+
 def test_water_filling_and_repeats(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 300)], "source string, size long")
     target = {r.source: r.target for r in mixing.water_fill(mixing.weighted_sources(sizes)).collect()}
