@@ -28,6 +28,7 @@ from mobiscope.operators import dimensions as dims
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.operators import sequences as seq
+from mobiscope.operators import visitors
 from mobiscope.plans.inputs import FeedSet
 from mobiscope.sources import feeds
 
@@ -334,13 +335,11 @@ def city_daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_daily_active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct subscribers per city and day from mergeable HLL++ sketches."""
+    """Distinct subscribers per city and day, from one summary per cell site and day."""
     fs = _fs(spark, data_dir)
-    events = fs.events.where(F.col("clientid").isNotNull()).select("antennaid", "date", "clientid")
-    located = _events_in_cities(fs, events)
-    return located.groupBy("cityname", "date").agg(
-        F.approx_count_distinct("clientid", DISTINCT_RSD).cast("bigint").alias("clients_estimate")
-    )
+    located = _events_in_cities(fs, visitors.site_day_visitors(fs.events))
+    city_days = visitors.united(located, "cityname", "date")
+    return city_days.select("cityname", "date", F.hll_sketch_estimate("visitors").alias("clients_estimate"))
 
 
 def client_event_count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

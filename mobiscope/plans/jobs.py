@@ -25,6 +25,8 @@ from mobiscope.operators import dimensions as dims
 from mobiscope.operators import enrichment, reach
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
+from mobiscope.operators import visitors
+from mobiscope.plans.inputs import FeedSet
 from mobiscope.sources import feeds
 from mobiscope.sources.keyed import KeyedTable
 from mobiscope.sources.warehouse import Warehouse
@@ -386,6 +388,28 @@ def merge_client_attributes(spark: SparkSession, data_dir: str, root: str, zone:
     return current.select(*dims.CLIENT_COLUMNS)
 
 
+def merge_city_reach(spark: SparkSession, data_dir: str, root: str, zone: str = feeds.ZONE_INBOX) -> DataFrame:
+    """Add the event files of ``zone`` not merged yet to the stored summaries
+    of subscribers per site and day, and estimate each city's reach from these.
+
+    Earlier events are never read again.  Sites are placed in cities by their
+    current position, so a site that moved takes all its days along.
+    """
+    wh = Warehouse(spark, root)
+    table = KeyedTable(spark, wh.path("site_day_visitors"), visitors.SITE_DAY)
+    ledger = "merged/site_day_visitors"
+    _, listing, lines = _merge_batch(wh, data_dir, feeds.EVENTS, zone, ledger)
+    if not listing.isEmpty():
+        new = visitors.site_day_visitors(ev.clean_events(lines))
+        table.merge(new, lambda known, new: new if known is None else visitors.united(new.unionByName(known), *visitors.SITE_DAY))
+        wh.archive(listing, ledger)
+    current = table.current()
+    if current is None:
+        return spark.createDataFrame([], "cityname string, date string, week_clients bigint, total_clients bigint")
+    located = current.join(FeedSet(spark, data_dir).site_cities, "antennaid")
+    return visitors.rolling_reach(visitors.united(located, "cityname", "date"))
+
+
 def merge_client_history(spark: SparkSession, data_dir: str, root: str, zone: str = feeds.ZONE_INBOX) -> DataFrame:
     """Merge the lines of the files of ``zone`` not merged yet into the
     validity-dated attribute history.

@@ -156,3 +156,7 @@ def segment_transition_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export under the secret in the environment variable ``EXPORT_SECRET``."""
     return jobs.pseudonymous_export(spark, data_dir, _root(spark, "pseudonymous_export"), os.environ["EXPORT_SECRET"].encode())
+
+
+def city_rolling_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archive_then_inbox(jobs.merge_city_reach, spark, data_dir, "city_rolling_reach_approx")

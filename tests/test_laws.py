@@ -182,3 +182,19 @@ def test_publish_and_preview_are_repeatable(spark, small, scratch_dir):
     inbox = manifest[manifest.zone == "inbox"].groupby("feed").size().to_dict()
     assert report == inbox
     assert feeds.LOAD_ORDER == ("cities", "antennas", "clients", "events")
+
+
+def test_rolling_reach_from_stored_summaries(spark, small):
+    found = {(r.cityname, r.date): (r.week_clients, r.total_clients) for r in runs.city_rolling_reach_approx(spark, small).collect()}
+    sites = analytics.antenna_latest_position(spark, small).select("antennaid", F.explode("located_in").alias("cityname")).toPandas()
+    seen = _valid_events(small)[["clientid", "antennaid", "date"]].dropna().merge(sites, on="antennaid")
+    seen["day"] = pd.to_datetime(seen["date"].str[:10], format="%d/%m/%Y")
+    exact = {}
+    for city, rows in seen.groupby("cityname"):
+        for day in rows.day.unique():
+            upto = rows[rows.day <= day]
+            week = upto[upto.day > day - pd.Timedelta(days=7)]
+            exact[city, day.strftime("%d/%m/%Y")] = week.clientid.nunique(), upto.clientid.nunique()
+    assert set(found) == set(exact)
+    for key, counts in exact.items():
+        assert all(abs(a - b) <= (2 if b < 100 else 0.15 * b) for a, b in zip(found[key], counts))
