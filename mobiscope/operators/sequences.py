@@ -50,7 +50,8 @@ def _with_predecessors(events: DataFrame, bucket: str) -> DataFrame:
 
 def transitions(events: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Consecutive event pairs of a subscriber at two different antennas:
-    clientid, from_antenna, to_antenna, ts and date of the later event."""
+    clientid, from_antenna, to_antenna, ts and date of the later event, and
+    prev_ts, the time of the earlier one."""
     p = _with_predecessors(events, bucket)
     return p.where(F.col("prev_antenna").isNotNull() & (F.col("prev_antenna") != F.col("antennaid"))).select(
         "clientid",
@@ -58,6 +59,7 @@ def transitions(events: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
         F.col("antennaid").alias("to_antenna"),
         "ts",
         "date",
+        "prev_ts",
     )
 
 

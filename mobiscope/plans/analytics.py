@@ -36,6 +36,9 @@ from mobiscope.sources import feeds
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketches (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
+# Hours of a week, and the radius of the sphere on which distances are measured.
+WEEK_HOURS = 168
+EARTH_RADIUS_KM = 6371.0
 # Share of all traffic that makes a cell site a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 
@@ -537,3 +540,70 @@ def client_commute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(dx * dx + dy * dy).alias("distance_deg"),
         (F.sqrt(east * east + dy * dy) * F.lit(KM_PER_DEGREE)).alias("distance_km"),
     )
+
+
+def impossible_travel(spark: SparkSession, data_dir: str, least_km: float = 50.0, most_kmh: float = 300.0) -> DataFrame:
+    """Subscribers seen at two sites over ``least_km`` apart, sooner after one another than ``most_kmh`` allows.
+
+    A sign of a cloned SIM or a misplaced site.  Moves are found from events at
+    sites with a position; only these moves meet the positions.
+    """
+    fs = _fs(spark, data_dir)
+    pos = fs.positions.select("antennaid", "x", "y")
+    moves = seq.transitions(fs.timed.join(pos.select("antennaid"), "antennaid", "left_semi"))
+    for end in ("from", "to"):
+        moves = moves.join(pos.select(F.col("antennaid").alias(f"{end}_antenna"), F.radians("x").alias(f"{end}_x"), F.radians("y").alias(f"{end}_y")), f"{end}_antenna")
+    half = lambda a, b: F.sin((F.col(a) - F.col(b)) / 2) ** 2
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(half("to_y", "from_y") + F.cos("from_y") * F.cos("to_y") * half("to_x", "from_x")))
+    hours = F.expr("CAST(CAST(ts - prev_ts AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double") / 3600
+    measured = moves.select("clientid", km.alias("km"), hours.alias("hours"))
+    impossible = (F.col("km") > least_km) & (F.col("km") > most_kmh * F.col("hours"))
+    found = measured.groupBy("clientid").agg(
+        F.count("*").alias("moves"), F.count_if(impossible).alias("impossible_moves"), F.max(F.when(impossible, F.col("km"))).alias("longest_km")
+    )
+    return found.where("impossible_moves > 0")
+
+
+def city_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the visitors of each city live: visitors and visit days by home city, null where it is unknown."""
+    fs = _fs(spark, data_dir)
+    days = fs.events.where(F.col("clientid").isNotNull() & F.col("antennaid").isNotNull()).select("antennaid", "date", "clientid").distinct()
+    visits = _events_in_cities(fs, days).select("cityname", "clientid", "date").distinct().groupBy("cityname", "clientid").agg(F.count("*").alias("days"))
+    sites = fs.site_cities.select(F.col("antennaid").alias("home_antenna"), F.col("cityname").alias("home_city"))
+    homes = home_antennas(fs).select("clientid", "home_antenna").join(sites, "home_antenna").select("clientid", "home_city")
+    return visits.join(homes, "clientid", "left").groupBy("cityname", "home_city").agg(
+        F.count("*").alias("visitors"), F.sum("days").alias("visit_days")
+    )
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers share their pair of home and work site with how many others; those in groups of one stand out."""
+    fs = _fs(spark, data_dir)
+    home, work = home_antennas(fs).select("clientid", "home_antenna"), work_antennas(fs).select("clientid", "work_antenna")
+    groups = home.join(work, "clientid", "full").groupBy("home_antenna", "work_antenna").agg(F.count("*").alias("group_size"))
+    sizes = groups.groupBy("group_size").agg(F.sum("group_size").alias("clients"))
+    return sizes.withColumn("share", F.col("clients") / F.sum("clients").over(Window.partitionBy()))
+
+
+def antenna_outages(spark: SparkSession, data_dir: str, least_expected: float = 5.0) -> DataFrame:
+    """Spells without any event at a cell site in which its usual week has at least ``least_expected``.
+
+    Events are counted by site and clock hour first.  Hours count from 1970 on
+    the wall clock, so every day has 24.
+    """
+    timed = _fs(spark, data_dir).timed.where(F.col("antennaid").isNotNull())
+    hour = F.datediff("day", F.lit("1970-01-01").cast("date")) * 24 + F.col("hour")
+    active = timed.groupBy("antennaid", hour.alias("at")).agg(F.count("*").alias("n"))
+    spans = active.groupBy("antennaid").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    slots = active.groupBy("antennaid", F.pmod("at", F.lit(WEEK_HOURS)).alias("slot")).agg(F.sum("n").alias("n")).join(spans, "antennaid")
+    upto = lambda end: F.floor((F.col(end) - F.col("slot")) / WEEK_HOURS)
+    occurs = upto("last") - F.floor((F.col("first") - 1 - F.col("slot")) / WEEK_HOURS)
+    usual = slots.select("antennaid", "slot", (F.col("n") / occurs).alias("usual"))
+    before = F.lag("at").over(Window.partitionBy("antennaid").orderBy("at"))
+    silent = active.select("antennaid", (before + 1).alias("begin"), F.col("at").alias("end")).where("begin < end")
+    hours = silent.withColumn("slot", F.explode(F.sequence(F.col("begin"), F.col("end") - 1))).withColumn("slot", F.pmod("slot", F.lit(WEEK_HOURS)))
+    expected = hours.join(usual, ["antennaid", "slot"]).groupBy("antennaid", "begin", "end").agg(F.sum("usual").alias("expected"))
+    time = lambda at: F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, {at})")
+    return expected.where(F.round("expected", 6) >= least_expected).select(
+        "antennaid", time("begin").alias("start_time"), time("end").alias("end_time"), (F.col("end") - F.col("begin")).cast("bigint").alias("hours"), "expected"
+    )
