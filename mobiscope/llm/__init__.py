@@ -3,7 +3,8 @@
 Operators take and return DataFrames with at least ``doc_id`` and ``text``:
 quality and toxicity scoring, exact and near de-duplication, repeated
 passages, benchmark decontamination, license scans, token-length reports,
-source mixing and sharding.
+source mixing, sharding, ranked search and language identification.  Vectors
+are compressed from a table of their own.
 """
 
 import sys
