@@ -356,7 +356,7 @@ def merge_antenna_positions(spark: SparkSession, data_dir: str, root: str, zone:
     cities table relocates every site.
     """
     wh = Warehouse(spark, root)
-    state = KeyedTable(spark, wh.path("antenna_positions"), ["antennaid"])
+    state = KeyedTable(spark, wh.path("antenna_positions"), ["antennaid"], parts=8)
     ledger = "merged/antenna_positions"
     manifest, listing, lines = _merge_batch(wh, data_dir, feeds.ANTENNAS, zone, ledger)
     if not listing.isEmpty():
