@@ -18,6 +18,8 @@ Scale notes that apply throughout:
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,6 +31,7 @@ from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.operators import sequences as seq
 from mobiscope.operators import visitors
+from mobiscope.operators.forecast import week_forecast
 from mobiscope.plans.inputs import FeedSet
 from mobiscope.sources import feeds
 
@@ -607,3 +610,8 @@ def antenna_outages(spark: SparkSession, data_dir: str, least_expected: float =
     return expected.where(F.round("expected", 6) >= least_expected).select(
         "antennaid", time("begin").alias("start_time"), time("end").alias("end_time"), (F.col("end") - F.col("begin")).cast("bigint").alias("hours"), "expected"
     )
+
+
+def antenna_load_forecast(spark: SparkSession, data_dir: str, monday: date = date(2026, 3, 23), weeks: int = 3) -> DataFrame:
+    """Expected events of every cell site per hour of the week from ``monday`` on, from the ``weeks`` before."""
+    return week_forecast(_fs(spark, data_dir).timed, monday, weeks)

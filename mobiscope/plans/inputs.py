@@ -63,11 +63,15 @@ class FeedSet:
     def clients(self) -> DataFrame:
         return dims.clean_clients(self.client_lines)
 
+    @cached_property
+    def latest_sites(self) -> DataFrame:
+        """Current position and intensity of every cell site."""
+        return dims.latest_by_key(dims.latest_positions_candidates(self.antenna_lines, self.manifest), "antennaid").drop("_order")
+
     @cached_property
     def positions(self) -> DataFrame:
         """Current position of every cell site with ``located_in``."""
-        latest = dims.latest_by_key(dims.latest_positions_candidates(self.antenna_lines, self.manifest), "antennaid")
-        return dims.locate_positions(latest.drop("_order"), self.cities)
+        return dims.locate_positions(self.latest_sites, self.cities)
 
     @cached_property
     def site_cities(self) -> DataFrame:

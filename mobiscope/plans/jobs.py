@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from mobiscope.functions import eventtime as et
 from mobiscope.functions.pseudonym import Pseudonyms
 from mobiscope.operators import dimensions as dims
-from mobiscope.operators import enrichment, reach
+from mobiscope.operators import anonymity, coverage, enrichment, reach, regions
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.operators import visitors
+from mobiscope.plans import analytics
 from mobiscope.plans.inputs import FeedSet
 from mobiscope.sources import feeds
 from mobiscope.sources.keyed import KeyedTable
@@ -39,6 +40,19 @@ TEXT_REPORT_SCHEMA = "feed string, files bigint, lines_read bigint, rows_written
 FEED_REPORT_SCHEMA = "feed string, files bigint, lines_read bigint"
 
 
+#: Landed files that were taken back; no load reads their lines.
+WITHDRAWN_LEDGER = "withdrawn_files"
+CLEAN_TABLES = ("cities", "antennas", "clients", "events", "profiles")
+
+
+def _standing_lines(wh: Warehouse, data_dir: str, feed: feeds.Feed) -> DataFrame:
+    """The lines of ``feed`` but for those of withdrawn files."""
+    lines = feeds.read_feed(wh.spark, data_dir, feed)
+    if not wh.exists(WITHDRAWN_LEDGER):
+        return lines
+    return lines.join(wh.archived(WITHDRAWN_LEDGER).select(F.col("file_name").alias("src_file")), "src_file", "left_anti")
+
+
 def _has_data(lines: DataFrame, feed: feeds.Feed) -> bool:
     return not feeds.data_lines(lines, feed).isEmpty()
 
@@ -129,8 +143,8 @@ def load_all(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """
     wh = Warehouse(spark, root)
     report: list[tuple[str, int]] = []
-    city_lines = feeds.read_feed(spark, data_dir, feeds.CITIES)
-    antenna_lines = feeds.read_feed(spark, data_dir, feeds.ANTENNAS)
+    city_lines = _standing_lines(wh, data_dir, feeds.CITIES)
+    antenna_lines = _standing_lines(wh, data_dir, feeds.ANTENNAS)
     cities_loaded = False
     if _has_data(city_lines, feeds.CITIES):
         load_cities(wh, city_lines)
@@ -145,11 +159,11 @@ def load_all(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
             report.append(("antennas", _count(wh, "antennas")))
         else:
             log.warning("cities were replaced but no antennas are stored to relocate")
-    client_lines = feeds.read_feed(spark, data_dir, feeds.CLIENTS)
+    client_lines = _standing_lines(wh, data_dir, feeds.CLIENTS)
     if _has_data(client_lines, feeds.CLIENTS):
         load_clients(wh, client_lines)
         report.append(("clients", _count(wh, "clients")))
-    event_lines = feeds.read_feed(spark, data_dir, feeds.EVENTS)
+    event_lines = _standing_lines(wh, data_dir, feeds.EVENTS)
     if _has_data(event_lines, feeds.EVENTS):
         load_events(wh, event_lines)
         report.append(("events", _count(wh, "events")))
@@ -176,6 +190,34 @@ def load_text_feeds(spark: SparkSession, text_dir: str, root: str) -> DataFrame:
     return spark.createDataFrame(report, TEXT_REPORT_SCHEMA)
 
 
+def withdraw_landed_files(spark: SparkSession, data_dir: str, root: str, files: DataFrame) -> DataFrame:
+    """Take back ``files`` (file_name, feed): the clean tables become what they
+    would be if these files had never arrived.
+
+    A row that another file also delivered stays, so the tables of the feeds
+    named are built again from all other lines.  The files are recorded before,
+    so a run that failed can be repeated, and later full and inbox loads leave
+    them out.  Scored profiles are renewed by the next scoring.  Returns the
+    rows of each clean table before and after.
+    """
+    wh = Warehouse(spark, root)
+    before = {t: _count(wh, t) if wh.exists(t) else 0 for t in CLEAN_TABLES}
+    wh.archive(files, WITHDRAWN_LEDGER)
+    named = {r.feed for r in files.select("feed").distinct().collect()}
+    if "cities" in named:
+        load_cities(wh, _standing_lines(wh, data_dir, feeds.CITIES))
+    if "antennas" in named:
+        load_antennas(wh, _standing_lines(wh, data_dir, feeds.ANTENNAS), cities_for_location(wh, data_dir))
+    elif "cities" in named and wh.exists("antenna_sites"):
+        relocate_antennas(wh)
+    if "clients" in named:
+        load_clients(wh, _standing_lines(wh, data_dir, feeds.CLIENTS))
+    if "events" in named:
+        load_events(wh, _standing_lines(wh, data_dir, feeds.EVENTS))
+    report = [(t, before[t], _count(wh, t) if wh.exists(t) else 0) for t in CLEAN_TABLES]
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # ------------------------------------------------------------------ exports
 
 
@@ -213,6 +255,22 @@ def site_reach_plan(spark: SparkSession, data_dir: str, root: str, sites: int =
     return reach.reach_plan(Warehouse(spark, root), events, sites)
 
 
+def commuter_regions(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Cities grouped around the centres that their residents work in."""
+    return regions.commuter_regions(Warehouse(spark, root), analytics.home_work_city_matrix(spark, data_dir))
+
+
+def city_coverage_gaps(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The spot in every city that lies farthest from any cell site."""
+    fs = FeedSet(spark, data_dir)
+    return coverage.coverage_gaps(Warehouse(spark, root), fs.cities, fs.latest_sites)
+
+
+def anonymous_client_groups(spark: SparkSession, data_dir: str, root: str, least: int = 10) -> DataFrame:
+    """Current subscriber attributes, published in groups of at least ``least`` people."""
+    return anonymity.anonymous_groups(Warehouse(spark, root), FeedSet(spark, data_dir).latest_clients, least)
+
+
 # ------------------------------------------------------------------ inbox
 
 
@@ -224,7 +282,7 @@ def pending_lines(wh: Warehouse, data_dir: str, feed: feeds.Feed) -> tuple[DataF
     """
     manifest = feeds.read_manifest(wh.spark, data_dir)
     listing = wh.pending_files(manifest, feed)
-    lines = feeds.read_feed(wh.spark, data_dir, feed)
+    lines = _standing_lines(wh, data_dir, feed)
     chosen = lines.join(listing.select(F.col("file_name").alias("src_file")), "src_file", "left_semi")
     return listing, chosen
 
@@ -295,7 +353,7 @@ def append_pending_events(spark: SparkSession, data_dir: str, root: str, include
         manifest = manifest.withColumn("zone", F.lit(feeds.ZONE_INBOX))
     listing = wh.pending_files(manifest, feeds.EVENTS)
     if not listing.isEmpty():
-        lines = feeds.read_feed(spark, data_dir, feeds.EVENTS)
+        lines = _standing_lines(wh, data_dir, feeds.EVENTS)
         chosen = lines.join(listing.select(F.col("file_name").alias("src_file")), "src_file", "left_semi")
         wh.append_run(ev.clean_events(chosen, keep=("src_file",)), "events_history")
         wh.archive(listing)

@@ -160,3 +160,15 @@ def pseudonymous_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_rolling_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive_then_inbox(jobs.merge_city_reach, spark, data_dir, "city_rolling_reach_approx")
+
+
+def commuter_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.commuter_regions(spark, data_dir, _root(spark, "commuter_regions"))
+
+
+def city_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.city_coverage_gaps(spark, data_dir, _root(spark, "city_coverage_gaps"))
+
+
+def anonymous_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.anonymous_client_groups(spark, data_dir, _root(spark, "anonymous_client_groups"))
