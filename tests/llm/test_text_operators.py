@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -236,10 +237,36 @@ def test_large_groups_of_equal_texts_stay_in_one_shard(spark):
     assert {t: len([r for r in found if r.text.strip() == t]) for t in list(groups)[:3]} == dict.fromkeys(list(groups)[:3], 1)
 
 
+def test_passages_equal_a_count_of_all_runs_of_words(spark):
+    pick, shared = random.Random(8), made_up(80, 70).split()
+    texts = []
+    for i in range(100):
+        # Many texts share the core of a passage, and some a little more on either side, down to one word too few.
+        begin, end = pick.randint(0, 16), pick.randint(64, 80)
+        texts.append(" ".join([*made_up(pick.randint(0, 9), 100 + i).split(), *shared[begin:end], *made_up(pick.randint(0, 9), 300 + i).split()]))
+    long = made_up(400, 71).split()
+    for i in range(30):
+        copy = list(long)
+        for _ in range(i % 7):
+            copy[pick.randrange(400)] = f"new{i}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(long[:49]), " ".join(long[350:]).upper(), "la " * 130, made_up(60, 72), made_up(200, 73) + " " + " ".join(long[:50]), None]
+    runs = [[tuple(w[i : i + 50]) for i in range(len(w) - 49)] for w in [(t or "").lower().split() for t in texts]]
+    known = Counter(run for own in runs for run in own)
+    expected = set()
+    for doc, own in enumerate(runs):
+        marked = sorted({i + k for i, run in enumerate(own) if known[run] > 1 for k in range(50)})
+        begins = [w for w in marked if w - 1 not in set(marked)]
+        expected |= {(doc, b, sum(b <= w < e for w in marked)) for b, e in zip(begins, [*begins[1:], 10**9])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == expected and len(found) == len(expected) > 100
+
+
 def test_repeated_passages_cover_shared_words(docs, texts):
     found = passages.repeated_passages(docs).collect()
     ids = {i for i, t in enumerate(texts) if (t or "").split()}
-    assert {r.doc_id for r in found} < ids and all(r.n_words >= passages.DEPTH for r in found)
+    assert {r.doc_id for r in found} < ids and all(r.n_words >= passages.PASSAGE for r in found)
     first = next(i for i, t in enumerate(texts) if t and t.startswith(made_up(40, 60)))
     spans = {r.doc_id: (r.first_word, r.n_words, r.other_id) for r in found if r.doc_id in (first, first + 1)}
     assert spans[first][2] == first + 1 and spans[first][0] in (39, 40) and 60 <= spans[first][1] <= 62
