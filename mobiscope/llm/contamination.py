@@ -8,6 +8,7 @@ diagonal, which finds every shared span and drops chance meetings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ GRAM = 6
 WINDOW = SPAN - GRAM + 1
 #: A document is contaminated if at least one word in this many is hit.
 CLEAN_WORDS_PER_HIT = 20
+#: Places in which hashes of short items leave a mark.
+MARKS = 1 << 16
 
 
 def _grams(hashes: Column, length: int) -> Column:
@@ -57,6 +60,18 @@ def _short_runs(hashes: Column, length: int) -> Column:
     return F.transform(first, lambda _, i: chain(i))
 
 
+def _marked(index: DataFrame) -> Callable[[Column], Column]:
+    """A test for hashes that short items may have: it passes all of theirs and few others.
+
+    Only one byte for each of ``MARKS`` places reaches the driver and the tasks,
+    however many items there are.
+    """
+    place = lambda print_: F.pmod(print_, F.lit(MARKS)).cast("int")
+    used = {row[0] for row in index.where(F.col("item_size") < SPAN).select(place(F.col("print"))).distinct().collect()}
+    marks = F.lit(bytes(i in used for i in range(MARKS)))
+    return lambda print_: F.substring(marks, place(print_) + 1, 1) == F.lit(b"\x01")
+
+
 def _covered(starts: DataFrame) -> DataFrame:
     """Words inside any of the spans (``start``, ``span``) of each text."""
     before = Window.partitionBy("text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,22 +93,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(_items(benchmark), "benchmark-items")
     index = items.select(F.xxhash64("item_id", "item_words").alias("item"), F.size("item_words").alias("item_size"), F.explode("prints").alias("p"))
     index = stored(index.select("item", "item_size", "p.print", "p.at"), "benchmark-prints")
+    marked = _marked(index)
     short = sorted(row.span for row in items.where(F.size("item_words") < SPAN).select("span").distinct().collect())
 
     texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"))
     hashed = texts.select("doc_id", "text_key", word_hashes(words(F.col("text"))).alias("hashes")).withColumn("grams", _grams(F.col("hashes"), GRAM))
-    prints = F.flatten(F.array(_minima(F.col("grams")), *[F.array_distinct(_short_runs(F.col("hashes"), n)) for n in short]))
-    marked = stored(hashed.select("doc_id", "text_key", F.size("hashes").cast("long").alias("n_words"), prints.alias("prints")), "fingerprints")
+    prints = F.flatten(F.array(_minima(F.col("grams")), *[F.array_distinct(F.filter(_short_runs(F.col("hashes"), n), marked)) for n in short]))
+    prepared = stored(hashed.select("doc_id", "text_key", F.size("hashes").cast("long").alias("n_words"), prints.alias("prints")), "fingerprints")
 
-    met = marked.select("text_key", F.explode("prints").alias("print")).join(index, "print", "left_semi").select("text_key").distinct()
+    met = prepared.select("text_key", F.explode("prints").alias("print")).join(index, "print", "left_semi").select("text_key").distinct()
     met = stored(met, "meetings")
     with early_filters(docs.sparkSession):
         own = stored(texts.join(met.where(F.length("text_key") > 0), "text_key").select("text_key", "text").distinct(), "met-texts")
 
     # Every place of a known hash says where the item's first word would stand.
     hashes = own.select("text_key", word_hashes(words(F.col("text"))).alias("hashes"))
-    runs = [_grams(F.col("hashes"), GRAM), *[_short_runs(F.col("hashes"), n) for n in short]]
-    placed = reduce(DataFrame.union, [hashes.select("text_key", F.posexplode(r).alias("place", "print")) for r in runs])
+    places = lambda runs: hashes.select("text_key", F.posexplode(runs).alias("place", "print"))
+    placed = reduce(DataFrame.union, [places(_short_runs(F.col("hashes"), n)).where(marked(F.col("print"))) for n in short], places(_grams(F.col("hashes"), GRAM)))
     lines = placed.join(index, "print").select("text_key", "item", "item_size", (F.col("place") - F.col("at")).alias("offset")).distinct()
     lines = lines.groupBy("text_key").agg(F.collect_list(F.struct("item", "item_size", "offset")).alias("lines"))
 
@@ -111,7 +127,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     listed = spans.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     found = stored(_covered(spans).join(listed, "text_key"), "contamination")
-    joined = marked.select("doc_id", "text_key", "n_words").join(found, "text_key", "left")
+    joined = prepared.select("doc_id", "text_key", "n_words").join(found, "text_key", "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items_hit = F.coalesce("items", F.array().cast("array<string>"))
     return joined.select("doc_id", "text_key", "n_words", n_hit.alias("n_hit"), items_hit.alias("items")).withColumn(
