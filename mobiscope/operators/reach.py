@@ -1,9 +1,11 @@
 """Choosing cell sites that together reach the most subscribers.
 
 Greedy choice with lazy bounds: what a site adds can only shrink as others are
-chosen, so an earlier count stays an upper bound, and each step counts anew only
-the sites whose bound is among the highest.  Only names and counts of those
-sites reach the driver; who was reached stays in a table.
+chosen, so an earlier count stays an upper bound.  Each step first counts anew
+the sites with the highest bounds.  Where that does not settle the choice, one
+pass over the visits of subscribers not reached yet counts all sites anew, so a
+step takes a few jobs however many sites there are.  Only names and counts of
+the best sites reach the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mobiscope.sources.warehouse import Warehouse
 
-#: Sites counted anew at a time, and sites whose bounds the driver holds at first.
+#: Sites counted anew at first in a step, and sites whose bounds the driver holds.
 LOOK = 16
 CANDIDATES = 4096
 PLAN_SCHEMA = "step int, antennaid string, new_clients bigint, reached bigint, reach_share double"
@@ -31,45 +33,34 @@ def reach_plan(wh: Warehouse, events: DataFrame, sites: int = 20, look: int = LO
     # In order of site, so that counting a few sites reads few row groups; a busy site still spans many tasks.
     visits = wh.write(seen.repartitionByRange("antennaid", "clientid").sortWithinPartitions("antennaid"), "site_visits")
     everyone = visits.select("clientid").distinct().count()
-    first = wh.write(visits.groupBy("antennaid").agg(F.count("*").alias("bound")), "site_bounds")
+    left, place, recent, total, plan = visits, 0, [], 0, []
 
-    def highest(count: int) -> list:
-        return first.orderBy(F.col("bound").desc(), "antennaid").limit(count).collect()
+    def not_reached() -> DataFrame:
+        """The visits in ``left`` of subscribers whom no site chosen since reaches."""
+        reached = left.where(F.col("antennaid").isin(recent)).select("clientid")
+        return left.join(reached, "clientid", "left_anti") if recent else left
 
-    known = highest(candidates)
-    # Entries: negative bound, antenna, and the step in which the bound was counted.
-    heap = [(-r.bound, r.antennaid, 1) for r in known]
-    beyond = known[-1].bound if len(known) == candidates else 0
-    reached, total, plan = None, 0, []
+    def highest(step: int) -> tuple[list, int]:
+        """Entries of negative bound, antenna and ``step``, and the highest bound that sites without an entry can have."""
+        counts = left.groupBy("antennaid").agg(F.count("*").alias("bound"))
+        known = counts.orderBy(F.col("bound").desc(), "antennaid").limit(candidates).collect()
+        return [(-r.bound, r.antennaid, step) for r in known], known[-1].bound if len(known) == candidates else 0
+
+    heap, beyond = highest(1)
     for step in range(1, sites + 1):
-        while heap and (heap[0][2] < step or -heap[0][0] <= beyond):
-            if -heap[0][0] <= beyond:
-                # A site whose bound the driver does not hold yet could do as well.
-                candidates, held = candidates * 2, {r.antennaid for r in known}
-                known = highest(candidates)
-                beyond = known[-1].bound if len(known) == candidates else 0
-                for r in known:
-                    if r.antennaid not in held:
-                        heapq.heappush(heap, (-r.bound, r.antennaid, 1))
-                continue
-            stale = []
-            while heap and len(stale) < look:
-                entry = heapq.heappop(heap)
-                if entry[2] == step:
-                    heapq.heappush(heap, entry)
-                    break
-                stale.append(entry[1])
-            left = visits.where(F.col("antennaid").isin(stale)).join(reached, "clientid", "left_anti")
-            gains = {r.antennaid: r["count"] for r in left.groupBy("antennaid").count().collect()}
-            for name in stale:
-                if name in gains:
-                    heapq.heappush(heap, (-gains[name], name, step))
+        stale = [heapq.heappop(heap)[1] for _ in range(min(look, len(heap)))] if step > 1 else []
+        if stale:
+            gains = not_reached().where(F.col("antennaid").isin(stale)).groupBy("antennaid").count().collect()
+            for r in gains:
+                heapq.heappush(heap, (-r["count"], r.antennaid, step))
+        if step > 1 and (not heap or heap[0][2] < step or -heap[0][0] <= beyond):
+            # Two places take turns, as one is read while the other is written.
+            left, place, recent = wh.write(not_reached(), f"visits_left_{place}"), 1 - place, []
+            heap, beyond = highest(step)
         if not heap:
             break
         gain, name, _ = heapq.heappop(heap)
         total -= gain
+        recent.append(name)
         plan.append((step, name, -gain, total, total / everyone))
-        new = visits.where(F.col("antennaid") == name).select("clientid")
-        wh.write(new if reached is None else new.join(reached, "clientid", "left_anti"), f"reached/step={step}")
-        reached = spark.read.schema("clientid string").parquet(*[wh.path(f"reached/step={i}") for i in range(1, step + 1)])
     return spark.createDataFrame(plan, PLAN_SCHEMA)

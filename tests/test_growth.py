@@ -30,3 +30,15 @@ def test_small_landed_files_share_a_batch(spark, scratch_dir):
     st.dedup_events_stream(landing.read_landing(spark, f"{scratch_dir}/in", feeds.EVENTS), scratch_dir, f"{scratch_dir}/progress")
     assert [p.name for p in Path(f"{scratch_dir}/progress/commits").iterdir() if p.name.isdigit()] == ["0"]
     assert st.distinct_events_table(spark, scratch_dir).count() == 12
+
+
+def test_a_step_of_the_reach_plan_takes_few_jobs_however_many_bounds_fall(spark, scratch_dir):
+    # The first site reaches nearly everyone, so what any other one adds falls far below its first count.
+    visits = [("all", c) for c in range(300)] + [(f"A{a:03d}", c) for a in range(150) for c in (a, a + 1, a + 2)] + [("few", 300), ("few", 301), ("one", 302)]
+    events = spark.createDataFrame([(f"C{c}", a) for a, c in visits], "clientid string, antennaid string")
+    spark.sparkContext.setJobGroup("reach", "reach")
+    plan = reach.reach_plan(Warehouse(spark, scratch_dir), events, 20, 1).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("reach"))
+    spark.sparkContext.setJobGroup("", "")
+    assert [(r.antennaid, r.new_clients) for r in plan] == [("all", 300), ("few", 2), ("one", 1)]
+    assert 0 < jobs < 100
