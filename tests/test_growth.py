@@ -42,3 +42,10 @@ def test_a_step_of_the_reach_plan_takes_few_jobs_however_many_bounds_fall(spark,
     spark.sparkContext.setJobGroup("", "")
     assert [(r.antennaid, r.new_clients) for r in plan] == [("all", 300), ("few", 2), ("one", 1)]
     assert 0 < jobs < 100
+
+
+def test_the_latest_sighting_needs_no_join(spark):
+    rows = spark.createDataFrame([("C1", 1, "A"), ("C1", 2, "B"), ("C1", 2, "A"), ("C1", 2, None), ("C2", 5, None)], "clientid string, last_seen int, antennaid string")
+    latest = st.latest_sighting(rows)
+    assert sorted(map(tuple, latest.collect())) == [("C1", 2, "A"), ("C2", 5, None)]
+    assert "Join" not in _plan(latest)
