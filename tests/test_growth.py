@@ -49,3 +49,10 @@ def test_the_latest_sighting_needs_no_join(spark):
     latest = st.latest_sighting(rows)
     assert sorted(map(tuple, latest.collect())) == [("C1", 2, "A"), ("C2", 5, None)]
     assert "Join" not in _plan(latest)
+
+
+def test_vectors_are_fitted_without_their_zeros(spark):
+    features = sg.with_features(pr.week_hour_profile(ev.clean_events(feed_frame(spark, feeds.EVENTS, LINES))))
+    compact = [r.features for r in sg.compact(features).collect()]
+    assert all(isinstance(v, SparseVector) and v.size == 168 for v in compact)
+    assert sorted(v.toArray().tolist() for v in compact) == sorted(r.features.toArray().tolist() for r in features.select(sg.FEATURES).collect())
