@@ -51,6 +51,12 @@ def test_the_latest_sighting_needs_no_join(spark):
     assert "Join" not in _plan(latest)
 
 
+def test_profiles_are_widened_only_when_complete(spark):
+    events = ev.clean_events(feed_frame(spark, feeds.EVENTS, LINES))
+    for weight in (pr.PAIR_TOTAL, pr.SLOT_COUNT):
+        assert "pivotfirst" not in _plan(pr.week_hour_profile(events, weight)).lower()
+
+
 def test_vectors_are_fitted_without_their_zeros(spark):
     features = sg.with_features(pr.week_hour_profile(ev.clean_events(feed_frame(spark, feeds.EVENTS, LINES))))
     compact = [r.features for r in sg.compact(features).collect()]
