@@ -51,6 +51,17 @@ def test_the_latest_sighting_needs_no_join(spark):
     assert "Join" not in _plan(latest)
 
 
+def test_the_site_map_is_not_sent_through_the_driver_for_every_batch(spark, scratch_dir, monkeypatch):
+    land_local(f"{scratch_dir}/in", feeds.EVENTS, LINES, {r[3]: datetime(2026, 3, 2) for r in LINES})
+    plans, write = [], st.write_batch
+    monkeypatch.setattr(st, "write_batch", lambda df, *rest: plans.append(_plan(df)) or write(df, *rest))
+    sites = spark.createDataFrame([("A0", "Town"), ("A1", "Town"), ("A1", "City")], "antennaid string, cityname string")
+    st.city_hourly_activity_stream(landing.read_landing(spark, f"{scratch_dir}/in", feeds.EVENTS), sites, scratch_dir, f"{scratch_dir}/progress")
+    found = st.city_hourly_activity_table(spark, scratch_dir).groupBy("cityname").agg(F.sum("events").alias("events")).collect()
+    assert {r.cityname: r.events for r in found} == {"Town": 12, "City": 6}
+    assert plans and not any("Broadcast" in p for p in plans)
+
+
 def test_profiles_are_widened_only_when_complete(spark):
     events = ev.clean_events(feed_frame(spark, feeds.EVENTS, LINES))
     for weight in (pr.PAIR_TOTAL, pr.SLOT_COUNT):
