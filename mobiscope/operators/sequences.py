@@ -73,31 +73,33 @@ def transition_counts(moves: DataFrame) -> DataFrame:
 def stays(events: DataFrame, gap_minutes: int = DEFAULT_STAY_GAP_MINUTES, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Maximal runs of a subscriber's consecutive events at one antenna with
     gaps of at most ``gap_minutes``: clientid, antennaid, start_time, end_time,
-    events (repeats included)."""
-    p = _with_predecessors(events, bucket)
+    events (repeats included).
+
+    Events are put in order once, within their buckets, and reduced to runs.
+    Only the first and last run of a bucket can go on in another one, so only
+    those are put in order per subscriber.
+    """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    start = (
-        F.col("prev_ts").isNull()
-        | (F.col("prev_antenna") != F.col("antennaid"))
-        | ((F.col("ts") - F.col("prev_ts")) > gap)
+    order = Window.partitionBy("clientid", "_bucket").orderBy("ts", "antennaid")
+    located = _bucketed(events, bucket).withColumn("_prev", F.lag(F.struct("ts", "antennaid")).over(order))
+    start = F.col("_prev").isNull() | (F.col("_prev.antennaid") != F.col("antennaid")) | ((F.col("ts") - F.col("_prev.ts")) > gap)
+    # Copies of one event (equal time and antenna) are peers in the order, so they all get the number of one run.
+    numbered = located.withColumn("_run", F.sum(start.cast("int")).over(order))
+    runs = numbered.groupBy("clientid", "_bucket", "_run", "antennaid").agg(
+        F.min("ts").alias("start_time"), F.max("ts").alias("end_time"), F.count(F.lit(1)).alias("events")
     )
-    flagged = p.withColumn("_start", start.cast("int"))
-    # Stay numbers: starts in earlier buckets plus the running count in this one.
-    # Copies of one event (equal time and antenna) tie in the order; at most one
-    # of them starts a stay, and it is put first so its copies join its stay.
-    w = Window.partitionBy("clientid", "_bucket").orderBy("ts", "antennaid", F.col("_start").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    last = F.max("_run").over(Window.partitionBy("clientid", "_bucket"))
+    runs = runs.withColumn("_inner", F.when((F.col("_run") > 1) & (F.col("_run") < last), F.struct("_bucket", "_run")))
+    across = Window.partitionBy("clientid", "_inner").orderBy("_bucket", "_run")
+    stitched = runs.withColumn("_prev", F.lag(F.struct("_bucket", "antennaid", "end_time")).over(across))
+    apart = (
+        F.col("_prev").isNull()
+        | (F.col("_prev._bucket") == F.col("_bucket"))
+        | (F.col("_prev.antennaid") != F.col("antennaid"))
+        | ((F.col("start_time") - F.col("_prev.end_time")) > gap)
     )
-    local = flagged.withColumn("_local", F.sum("_start").over(w))
-    per_bucket = flagged.groupBy("clientid", "_bucket").agg(F.sum("_start").alias("_n"))
-    ws = Window.partitionBy("clientid").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("clientid", "_bucket", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, ["clientid", "_bucket"]).withColumn("_stay", F.col("_offset") + F.col("_local"))
-    return numbered.groupBy("clientid", "_stay").agg(
-        F.first("antennaid").alias("antennaid"),
-        F.min("ts").alias("start_time"),
-        F.max("ts").alias("end_time"),
-        F.count(F.lit(1)).alias("events"),
+    return stitched.withColumn("_stay", F.sum(apart.cast("int")).over(across)).groupBy("clientid", "_inner", "_stay", "antennaid").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("events").alias("events")
     ).select("clientid", "antennaid", "start_time", "end_time", "events")
 
 

@@ -44,6 +44,11 @@ def test_a_step_of_the_reach_plan_takes_few_jobs_however_many_bounds_fall(spark,
     assert 0 < jobs < 100
 
 
+def test_stays_read_and_order_the_events_once(spark):
+    plan = _plan(seq.stays(ev.timed_events(feed_frame(spark, feeds.EVENTS, LINES))))
+    assert plan.count("Scan") == 1 and "Join" not in plan
+
+
 def test_the_latest_sighting_needs_no_join(spark):
     rows = spark.createDataFrame([("C1", 1, "A"), ("C1", 2, "B"), ("C1", 2, "A"), ("C1", 2, None), ("C2", 5, None)], "clientid string, last_seen int, antennaid string")
     latest = st.latest_sighting(rows)
