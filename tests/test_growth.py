@@ -15,7 +15,7 @@ from mobiscope.operators import sequences as seq
 from mobiscope.sources import feeds
 from mobiscope.sources.warehouse import Warehouse
 from mobiscope.streaming import events as st
-from mobiscope.streaming import landing
+from mobiscope.streaming import landing, segments
 from tests.feeds_builder import feed_frame, land_local
 
 LINES = [(f"C{i % 3}", f"02/03/2026-{i:02d}:00:00.000", f"A{i % 2}", f"f{i}", 1) for i in range(12)]
@@ -78,3 +78,14 @@ def test_vectors_are_fitted_without_their_zeros(spark):
     compact = [r.features for r in sg.compact(features).collect()]
     assert all(isinstance(v, SparseVector) and v.size == 168 for v in compact)
     assert sorted(v.toArray().tolist() for v in compact) == sorted(r.features.toArray().tolist() for r in features.select(sg.FEATURES).collect())
+
+
+def test_files_without_repeated_lines_are_not_compared_line_by_line(spark, scratch_dir):
+    def untaken(rows, batch_id):
+        return segments._untaken(feed_frame(spark, feeds.EVENTS, rows), f"{scratch_dir}/taken", batch_id)
+
+    first = untaken(LINES, 0)
+    assert first.count() == 12 and "Join" not in _plan(first) and "Aggregate" not in _plan(first)
+    # A file that comes again, one with a line twice, and a new one.
+    later = untaken([LINES[0], (*LINES[1][:3], "g1", 7), (*LINES[1][:3], "g1", 7), (*LINES[2][:3], "g2", 63), (*LINES[2][:3], "g2", 7)], 1)
+    assert sorted((r.src_file, r.line_no) for r in later.collect()) == [("g1", 7), ("g2", 7), ("g2", 63)]
