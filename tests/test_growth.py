@@ -89,3 +89,10 @@ def test_files_without_repeated_lines_are_not_compared_line_by_line(spark, scrat
     # A file that comes again, one with a line twice, and a new one.
     later = untaken([LINES[0], (*LINES[1][:3], "g1", 7), (*LINES[1][:3], "g1", 7), (*LINES[2][:3], "g2", 63), (*LINES[2][:3], "g2", 7)], 1)
     assert sorted((r.src_file, r.line_no) for r in later.collect()) == [("g1", 7), ("g2", 7), ("g2", 63)]
+
+
+def test_files_landed_in_one_folder_keep_their_names(spark, scratch_dir):
+    rows = feed_frame(spark, feeds.EVENTS, LINES)
+    rows.repartition(3).write.parquet(f"{scratch_dir}/in")
+    landed = landing.land_feed(spark, f"{scratch_dir}/in", f"{scratch_dir}/raw", f"{scratch_dir}/progress", feeds.EVENTS)
+    assert sorted(r.src_file for r in landed.collect()) == sorted(r[3] for r in LINES)
