@@ -3,11 +3,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from mobiscope import segments as sg
+from mobiscope.functions.weekhours import SLOT_LABELS
 from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.operators import reach
@@ -80,6 +82,15 @@ def test_vectors_are_fitted_without_their_zeros(spark):
     assert sorted(v.toArray().tolist() for v in compact) == sorted(r.features.toArray().tolist() for r in features.select(sg.FEATURES).collect())
 
 
+def test_no_task_reads_a_large_share_of_the_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(sg, "ROWS_PER_PART", 50, raising=False)
+    monkeypatch.setattr(sg, "kmeans", lambda k, seed: SimpleNamespace(fit=lambda vectors: vectors))
+    slots = [F.lit(0).alias(s) for s in SLOT_LABELS[1:]]
+    fitted = sg.fit(sg.with_features(spark.range(5000).coalesce(1).select(F.col("id").alias(SLOT_LABELS[0]), *slots)))
+    rows = [r["count"] for r in fitted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 5000 and max(rows) < 150
+
+
 def test_files_without_repeated_lines_are_not_compared_line_by_line(spark, scratch_dir):
     def untaken(rows, batch_id):
         return segments._untaken(feed_frame(spark, feeds.EVENTS, rows), f"{scratch_dir}/taken", batch_id)
