@@ -14,6 +14,7 @@ from mobiscope.operators import events as ev
 from mobiscope.operators import profiles as pr
 from mobiscope.operators import reach
 from mobiscope.operators import sequences as seq
+from mobiscope.plans import segmentation
 from mobiscope.sources import feeds
 from mobiscope.sources.warehouse import Warehouse
 from mobiscope.streaming import events as st
@@ -107,3 +108,15 @@ def test_files_landed_in_one_folder_keep_their_names(spark, scratch_dir):
     rows.repartition(3).write.parquet(f"{scratch_dir}/in")
     landed = landing.land_feed(spark, f"{scratch_dir}/in", f"{scratch_dir}/raw", f"{scratch_dir}/progress", feeds.EVENTS)
     assert sorted(r.src_file for r in landed.collect()) == sorted(r[3] for r in LINES)
+
+
+def test_clients_of_a_city_are_counted_in_parts_of_limited_size(spark, monkeypatch):
+    scored = spark.range(1000).selectExpr("concat('C', id % 400) AS clientid", "concat('A', id % 5) AS antennaid", "CAST(id % 2 AS INT) AS prediction")
+    sites = spark.createDataFrame([("A0", "Town"), ("A1", "Town"), ("A1", "City")], "antennaid string, cityname string")
+    monkeypatch.setattr(sg, "ROWS_PER_PART", 50)
+    monkeypatch.setattr(segmentation, "predict_segments", lambda *_: scored.coalesce(1))
+    monkeypatch.setattr(segmentation, "FeedSet", lambda *_: SimpleNamespace(site_cities=sites))
+    mix = segmentation.segment_city_mix(spark, "", "")
+    plan = _plan(mix)
+    assert "BroadcastHashJoin" not in plan and ", 20), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, mix.collect())) == [("City", 0, 100, 40), ("City", 1, 100, 40), ("Town", 0, 200, 80), ("Town", 1, 200, 80)]
