@@ -19,7 +19,7 @@ from mobiscope.sources import feeds
 from mobiscope.sources.warehouse import Warehouse
 from mobiscope.streaming import events as st
 from mobiscope.streaming import landing, segments
-from tests.feeds_builder import feed_frame, land_local
+from tests.feeds_builder import MANIFEST_SCHEMA, feed_frame, land_local, write_folder
 
 LINES = [(f"C{i % 3}", f"02/03/2026-{i:02d}:00:00.000", f"A{i % 2}", f"f{i}", 1) for i in range(12)]
 
@@ -120,3 +120,11 @@ def test_clients_of_a_city_are_counted_in_parts_of_limited_size(spark, monkeypat
     plan = _plan(mix)
     assert "BroadcastHashJoin" not in plan and ", 20), REPARTITION_BY_NUM" in plan
     assert sorted(map(tuple, mix.collect())) == [("City", 0, 100, 40), ("City", 1, 100, 40), ("Town", 0, 200, 80), ("Town", 1, 200, 80)]
+
+
+def test_profiles_of_two_runs_are_compared_without_sending_them_to_every_task(spark, scratch_dir):
+    manifest = [(r[3], "events", datetime(2026, 3, 2), "archive" if i < 6 else "inbox") for i, r in enumerate(LINES)]
+    data = write_folder(spark, f"{scratch_dir}/feeds", {"event_feed": feed_frame(spark, feeds.EVENTS, LINES), "landed_files": spark.createDataFrame(manifest, MANIFEST_SCHEMA)})
+    rates = segmentation.segment_transition_rate(spark, data, f"{scratch_dir}/root")
+    assert "BroadcastHashJoin" not in _plan(rates)
+    assert sum(r.clients for r in rates.collect()) == 3
